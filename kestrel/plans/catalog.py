@@ -86,3 +86,27 @@ def review_word_counts_from(reviews: DataFrame) -> DataFrame:
 
 def review_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     return review_word_counts_from(read_table(spark, folder, "product_reviews"))
+
+
+# --- reference SQL (DuckDB dialect) used by the tests -----------------------------
+
+REVIEW_WORD_COUNTS_SQL = r"""
+WITH t AS (SELECT review_id, lower(trim(lang)) AS lang,
+                  unnest(regexp_split_to_array(lower(body), '[^\p{L}\p{N}]+')) AS word
+           FROM product_reviews)
+SELECT lang, word, COUNT(*) AS n, COUNT(DISTINCT review_id) AS n_reviews
+FROM t WHERE word <> '' GROUP BY 1, 2
+"""
+
+PRODUCT_TAG_SETS_SQL = """
+SELECT product_id, list_sort(list_distinct(tags)) AS tag_set,
+       CAST(len(list_distinct(tags)) AS INTEGER) AS n_tags,
+       COALESCE(list_contains(tags, 'sale'), false) AS on_sale
+FROM products
+"""
+
+PRODUCT_ATTRS_FLAT_SQL = """
+SELECT product_id, attrs.color AS color, attrs.size AS size_label, attrs.weight_g AS weight_g,
+       attrs.weight_g / 1000.0 AS weight_kg, attrs IS NOT NULL AS has_attrs
+FROM products
+"""

@@ -43,10 +43,11 @@ def event_props_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def props_key_values_from(events: DataFrame) -> DataFrame:
-    """One row per event and top-level key of its JSON properties, through the
-    ``variant_explode`` table function."""
-    objs = first_arrival(events).select("event_id", json_object("props").alias("v")).filter("v is not null")
-    exploded = objs.selectExpr("event_id", "variant_explode(v) as (pos, prop_key, value)")
+    """One row per event and top-level key of its JSON properties: the object
+    is read as ``map<string, variant>`` and exploded, so each value keeps its
+    JSON type."""
+    obj = F.try_variant_get(json_object("props"), "$", "map<string,variant>")
+    exploded = (first_arrival(events).select("event_id", F.explode(obj).alias("prop_key", "value")))
     value = F.col("value")
     vtype = json_type_name(value)
     text = (F.when(vtype == "string", F.try_variant_get(value, "$", "string"))
@@ -430,3 +431,42 @@ FROM fa e LEFT JOIN accounts a ON a.user_id = e.user_id
 LEFT JOIN products p ON p.product_id = e.product_id
 LEFT JOIN stores s ON s.store_id = e.store_id
 """
+
+_VALID = f"""{_FIRST_ARRIVAL},
+fj AS (SELECT *, CASE WHEN json_valid(props) THEN props END AS j FROM fa),
+fo AS (SELECT *, CASE WHEN json_type(j) = 'OBJECT' THEN j END AS o FROM fj)"""
+
+EVENT_PROPS_FIELDS_SQL = f"""
+WITH {_VALID}
+SELECT event_id,
+       CASE WHEN props IS NULL THEN NULL ELSE o IS NOT NULL END AS valid_json,
+       CASE WHEN json_type(o, '$.order_id') IN ('BIGINT', 'UBIGINT')
+            THEN TRY_CAST(json_extract(o, '$.order_id') AS BIGINT) END AS order_id,
+       CASE WHEN json_type(o, '$.value') = 'VARCHAR'
+            THEN TRY_CAST(json_extract_string(o, '$.value') AS DECIMAL(12,2)) END AS order_value,
+       CASE WHEN json_type(o, '$.currency') = 'VARCHAR' THEN json_extract_string(o, '$.currency') END
+         AS currency,
+       CASE WHEN json_type(o, '$.qty') IN ('BIGINT', 'UBIGINT')
+            THEN TRY_CAST(json_extract(o, '$.qty') AS INTEGER) END AS qty,
+       CASE WHEN json_type(o, '$.q') = 'VARCHAR' THEN json_extract_string(o, '$.q') END AS query,
+       CASE WHEN json_type(o, '$.code') IN ('BIGINT', 'UBIGINT')
+            THEN TRY_CAST(json_extract(o, '$.code') AS INTEGER) END AS error_code
+FROM fo
+"""
+
+ORDER_LIFECYCLE_LATEST_SQL = f"""
+WITH {_VALID},
+pe AS (SELECT event_id, event_ts, TRY_CAST(json_extract(o, '$.order_id') AS BIGINT) AS order_id,
+              CASE WHEN json_type(o, '$.value') = 'VARCHAR'
+                   THEN TRY_CAST(json_extract_string(o, '$.value') AS DECIMAL(12,2)) END AS value
+       FROM fo WHERE lower(trim(event_type)) = 'purchase'
+         AND json_type(o, '$.order_id') IN ('BIGINT', 'UBIGINT')),
+po AS (SELECT order_id, COUNT(*) AS n, MIN(event_ts) AS first_ts, arg_min(value, event_id) AS v
+       FROM pe GROUP BY order_id)
+SELECT p.order_id, lower(trim(p.status)) AS status, COALESCE(po.n, 0) AS n_purchase_events,
+       po.first_ts AS first_event_ts, CAST(po.v AS DECIMAL(12,2)) AS event_value,
+       COALESCE(po.n, 0) > 0 AS tracked,
+       CASE WHEN po.v IS NOT NULL AND p.total_amount IS NOT NULL THEN po.v = p.total_amount END
+         AS value_matches
+FROM purchases p LEFT JOIN po ON po.order_id = p.order_id
+"""

@@ -469,3 +469,103 @@ def approx_order_value_quantiles_from(purchases: DataFrame, accuracy: int = 10_0
 
 def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return approx_order_value_quantiles_from(read_table(spark, folder, "purchases"))
+
+
+# --- reference SQL (DuckDB dialect) used by the tests -----------------------------
+
+_LINE_AMOUNT = "round(quantity * unit_price * (1 - COALESCE(discount_pct, 0)), 2)"
+
+RUNNING_CUSTOMER_SPEND_SQL = """
+WITH k AS (SELECT order_id, user_id, order_ts, total_amount FROM purchases
+           WHERE user_id IS NOT NULL AND total_amount IS NOT NULL AND lower(trim(status)) <> 'cancelled')
+SELECT order_id, user_id, order_ts, total_amount,
+       CAST(SUM(total_amount) OVER (PARTITION BY user_id ORDER BY order_ts, order_id
+                                    ROWS UNBOUNDED PRECEDING) AS DECIMAL(22,2)) AS running_spend,
+       CAST(SUM(total_amount) OVER (PARTITION BY user_id ORDER BY order_ts
+            RANGE BETWEEN INTERVAL '29 days 23:59:59.999999' PRECEDING AND CURRENT ROW)
+            AS DECIMAL(22,2)) AS trailing_30d_spend,
+       lag(order_id) OVER w AS prev_order_id, lag(order_ts) OVER w AS prev_order_ts,
+       (epoch_us(order_ts) - epoch_us(lag(order_ts) OVER w)) / 86400000000.0 AS gap_days
+FROM k WINDOW w AS (PARTITION BY user_id ORDER BY order_ts, order_id)
+"""
+
+_KEPT_ORDER_REVENUE = f"""
+u AS (SELECT DISTINCT * FROM purchase_lines),
+r AS (SELECT order_id, SUM({_LINE_AMOUNT}) AS rev FROM u GROUP BY order_id),
+k AS (SELECT p.order_id, p.store_id, p.order_ts, p.currency,
+             CAST(COALESCE(r.rev, 0) AS DECIMAL(18,2)) AS revenue
+      FROM purchases p LEFT JOIN r ON r.order_id = p.order_id
+      WHERE lower(trim(p.status)) <> 'cancelled')"""
+
+REVENUE_SUBTOTALS_SQL = f"""
+WITH {_KEPT_ORDER_REVENUE}
+SELECT CASE WHEN GROUPING(store_id) = 0 THEN 'store' WHEN GROUPING(country) = 0 THEN 'country'
+            ELSE 'currency' END AS grouping_level,
+       currency, country, store_id, COUNT(*) AS n_orders,
+       CAST(SUM(revenue) AS DECIMAL(18,2)) AS revenue
+FROM k LEFT JOIN stores USING (store_id)
+GROUP BY GROUPING SETS ((currency, country, store_id), (currency, country), (currency))
+"""
+
+DAILY_STORE_REVENUE_SQL = f"""
+WITH {_KEPT_ORDER_REVENUE}
+SELECT k.store_id, CAST(timezone(s.timezone, k.order_ts) AS DATE) AS order_date, currency,
+       COUNT(*) AS n_orders, CAST(SUM(revenue) AS DECIMAL(18,2)) AS revenue
+FROM k LEFT JOIN stores s ON s.store_id = k.store_id
+GROUP BY 1, 2, 3
+"""
+
+ORDER_TIME_FIELDS_SQL = """
+SELECT p.order_id,
+       CAST(date_trunc('month', CAST(timezone('UTC', p.order_ts) AS DATE)) AS DATE) AS order_month,
+       CAST(isodow(timezone('UTC', p.order_ts)) AS INTEGER) AS weekday,
+       timezone(s.timezone, p.order_ts) AS local_ts,
+       CAST(floor((epoch_us(p.order_ts) - epoch_us(a.signup_ts)) / 86400000000.0) AS INTEGER)
+         AS account_age_days,
+       CAST(round(p.total_amount, 0) AS DECIMAL(11,0)) AS total_whole
+FROM purchases p LEFT JOIN stores s ON s.store_id = p.store_id
+LEFT JOIN accounts a ON a.user_id = p.user_id
+"""
+
+USER_ORDER_ZSCORES_SQL = """
+WITH k AS (SELECT order_id, user_id, CAST(total_amount AS DOUBLE) AS x FROM purchases
+           WHERE user_id IS NOT NULL AND total_amount IS NOT NULL),
+m AS (SELECT user_id, AVG(x) AS mu, stddev_samp(x) AS sd FROM k GROUP BY user_id HAVING COUNT(*) >= 2)
+SELECT order_id, user_id, x AS total_amount, mu AS user_mean, sd AS user_sd,
+       CASE WHEN sd <> 0 THEN (x - mu) / sd END AS z
+FROM k JOIN m USING (user_id)
+"""
+
+RFM_SEGMENTS_SQL = """
+WITH k AS (SELECT * FROM purchases WHERE user_id IS NOT NULL AND lower(trim(status)) <> 'cancelled'),
+u AS (SELECT user_id,
+             CAST(floor((epoch_us(TIMESTAMPTZ '2026-01-01 00:00:00+00') - epoch_us(MAX(order_ts)))
+                        / 86400000000.0) AS INTEGER) AS recency_days,
+             COUNT(*) AS frequency,
+             CAST(COALESCE(SUM(total_amount), 0) AS DECIMAL(22,2)) AS monetary
+      FROM k GROUP BY user_id),
+r AS (SELECT *, row_number() OVER (ORDER BY recency_days, user_id) AS rr,
+             row_number() OVER (ORDER BY frequency DESC, user_id) AS fr,
+             row_number() OVER (ORDER BY monetary DESC, user_id) AS mr,
+             COUNT(*) OVER () AS n FROM u)
+SELECT user_id, recency_days, frequency, monetary,
+       CAST(5 - floor(5 * (rr - 1) / n) AS INTEGER) AS r_score,
+       CAST(5 - floor(5 * (fr - 1) / n) AS INTEGER) AS f_score,
+       CAST(5 - floor(5 * (mr - 1) / n) AS INTEGER) AS m_score,
+       CAST(5 - floor(5 * (rr - 1) / n) AS INTEGER) || CAST(5 - floor(5 * (fr - 1) / n) AS INTEGER)
+         || CAST(5 - floor(5 * (mr - 1) / n) AS INTEGER) AS segment
+FROM r
+"""
+
+COHORT_RETENTION_MONTHLY_SQL = """
+WITH k AS (SELECT DISTINCT user_id,
+                  CAST(date_trunc('month', CAST(timezone('UTC', order_ts) AS DATE)) AS DATE) AS m
+           FROM purchases WHERE user_id IS NOT NULL AND lower(trim(status)) <> 'cancelled'),
+c AS (SELECT user_id, MIN(m) AS cohort_month FROM k GROUP BY user_id),
+s AS (SELECT cohort_month, COUNT(*) AS cohort_size FROM c GROUP BY 1)
+SELECT c.cohort_month,
+       CAST(date_diff('month', c.cohort_month, k.m) AS INTEGER) AS months_since,
+       s.cohort_size, COUNT(*) AS active_users, COUNT(*) / s.cohort_size AS retention
+FROM k JOIN c USING (user_id) JOIN s USING (cohort_month)
+GROUP BY 1, 2, 3
+"""

@@ -136,3 +136,23 @@ def embedding_stats_from(embeddings: DataFrame) -> DataFrame:
 
 def embedding_stats(spark: SparkSession, folder: str) -> DataFrame:
     return embedding_stats_from(read_table(spark, folder, "embeddings"))
+
+
+# --- reference SQL (DuckDB dialect) used by the tests -----------------------------
+
+DOCUMENT_WORD_COUNTS_SQL = r"""
+WITH t AS (SELECT doc_id, lang, unnest(regexp_split_to_array(lower(text), '[^\p{L}\p{N}]+')) AS token
+           FROM documents)
+SELECT lang, token, COUNT(*) AS n, COUNT(DISTINCT doc_id) AS n_docs
+FROM t WHERE token <> '' GROUP BY 1, 2
+"""
+
+EMBEDDING_STATS_SQL = """
+WITH d AS (SELECT vec_id, label, list_transform(embedding, lambda x: CAST(x AS DOUBLE)) AS v FROM embeddings)
+SELECT vec_id, label, CAST(len(v) AS INTEGER) AS dim,
+       CASE WHEN len(v) > 0 THEN sqrt(list_sum(list_transform(v, lambda x: x * x))) END AS l2_norm,
+       CASE WHEN len(v) > 0 THEN list_sum(v) / len(v) END AS mean_value,
+       CASE WHEN len(v) > 0 THEN list_max(v) END AS max_value,
+       CASE WHEN len(v) > 0 THEN CAST(list_position(v, list_max(v)) AS INTEGER) END AS argmax
+FROM d
+"""
