@@ -107,6 +107,6 @@ FROM products
 
 PRODUCT_ATTRS_FLAT_SQL = """
 SELECT product_id, attrs.color AS color, attrs.size AS size_label, attrs.weight_g AS weight_g,
-       attrs.weight_g / 1000.0 AS weight_kg, attrs IS NOT NULL AS has_attrs
+       CAST(attrs.weight_g / 1000.0 AS DOUBLE) AS weight_kg, attrs IS NOT NULL AS has_attrs
 FROM products
 """

@@ -312,7 +312,7 @@ d AS (SELECT CAST(event_ts AT TIME ZONE 'UTC' AS DATE) AS event_day, user_id, CO
 SELECT event_day, COUNT(user_id) AS active_users,
        CAST(COALESCE(SUM(CASE WHEN user_id IS NULL THEN n END), 0) AS BIGINT) AS anonymous_events,
        CAST(SUM(n) AS BIGINT) AS n_events,
-       COALESCE(MAX(CASE WHEN user_id IS NOT NULL THEN n END) / SUM(n), 0) AS top_user_share
+       CAST(COALESCE(MAX(CASE WHEN user_id IS NOT NULL THEN n END) / SUM(n), 0) AS DOUBLE) AS top_user_share
 FROM d GROUP BY 1
 """
 
@@ -337,7 +337,7 @@ d AS (SELECT CAST(ingest_ts AT TIME ZONE 'UTC' AS DATE) AS ingest_date, event_ts
              epoch_us(ingest_ts) - epoch_us(event_ts) AS delay FROM fa)
 SELECT ingest_date, COUNT(*) AS n_events, COUNT(*) FILTER (WHERE event_ts IS NULL) AS n_no_event_ts,
        COUNT(*) FILTER (WHERE delay > 3600000000) AS n_late, COUNT(*) FILTER (WHERE delay < 0) AS n_ahead,
-       MAX(delay) / 3600000000.0 AS max_delay_hours
+       CAST(MAX(delay) / 3600000000.0 AS DOUBLE) AS max_delay_hours
 FROM d GROUP BY 1
 """
 
@@ -350,7 +350,7 @@ u AS (SELECT CAST(event_ts AT TIME ZONE 'UTC' AS DATE) AS event_day, user_id,
       FROM fa WHERE event_ts IS NOT NULL AND user_id IS NOT NULL GROUP BY 1, 2)
 SELECT event_day, COUNT(*) AS viewers, COUNT(*) FILTER (WHERE c = 1) AS carters,
        COUNT(*) FILTER (WHERE c = 1 AND p = 1) AS buyers,
-       COUNT(*) FILTER (WHERE c = 1 AND p = 1) / COUNT(*) AS view_to_buy
+       CAST(COUNT(*) FILTER (WHERE c = 1 AND p = 1) / COUNT(*) AS DOUBLE) AS view_to_buy
 FROM u WHERE v = 1 GROUP BY 1
 """
 
@@ -358,7 +358,7 @@ CLICKS_BEFORE_PURCHASE_SQL = f"""
 WITH {_FIRST_ARRIVAL},
 c AS (SELECT * FROM fa WHERE lower(trim(event_type)) = 'click' AND event_ts IS NOT NULL)
 SELECT o.order_id, o.user_id, c.event_id, c.event_ts, c.product_id,
-       (epoch_us(o.order_ts) - epoch_us(c.event_ts)) / 1000000.0 AS seconds_before
+       CAST((epoch_us(o.order_ts) - epoch_us(c.event_ts)) / 1000000.0 AS DOUBLE) AS seconds_before
 FROM purchases o JOIN c ON c.user_id = o.user_id
  AND c.event_ts BETWEEN o.order_ts - INTERVAL 1 HOUR AND o.order_ts
 WHERE o.user_id IS NOT NULL

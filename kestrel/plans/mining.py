@@ -84,8 +84,8 @@ c AS (SELECT product_id, COUNT(*) AS k FROM i GROUP BY product_id),
 p AS (SELECT a.product_id AS product_a, b.product_id AS product_b, COUNT(*) AS n_both
       FROM i a JOIN i b ON a.order_id = b.order_id AND a.product_id < b.product_id
       GROUP BY 1, 2 HAVING COUNT(*) >= 3)
-SELECT product_a, product_b, n_both, ca.k AS n_a, cb.k AS n_b, n_both / n.n AS support,
-       n_both / ca.k AS confidence, n_both * n.n / (ca.k * cb.k) AS lift
+SELECT product_a, product_b, n_both, ca.k AS n_a, cb.k AS n_b, CAST(n_both / n.n AS DOUBLE) AS support,
+       CAST(n_both / ca.k AS DOUBLE) AS confidence, CAST(n_both * n.n / (ca.k * cb.k) AS DOUBLE) AS lift
 FROM p, n, c ca, c cb WHERE ca.product_id = product_a AND cb.product_id = product_b
 """
 

@@ -485,7 +485,7 @@ SELECT order_id, user_id, order_ts, total_amount,
             RANGE BETWEEN INTERVAL '29 days 23:59:59.999999' PRECEDING AND CURRENT ROW)
             AS DECIMAL(22,2)) AS trailing_30d_spend,
        lag(order_id) OVER w AS prev_order_id, lag(order_ts) OVER w AS prev_order_ts,
-       (epoch_us(order_ts) - epoch_us(lag(order_ts) OVER w)) / 86400000000.0 AS gap_days
+       CAST((epoch_us(order_ts) - epoch_us(lag(order_ts) OVER w)) / 86400000000.0 AS DOUBLE) AS gap_days
 FROM k WINDOW w AS (PARTITION BY user_id ORDER BY order_ts, order_id)
 """
 
@@ -565,7 +565,7 @@ c AS (SELECT user_id, MIN(m) AS cohort_month FROM k GROUP BY user_id),
 s AS (SELECT cohort_month, COUNT(*) AS cohort_size FROM c GROUP BY 1)
 SELECT c.cohort_month,
        CAST(date_diff('month', c.cohort_month, k.m) AS INTEGER) AS months_since,
-       s.cohort_size, COUNT(*) AS active_users, COUNT(*) / s.cohort_size AS retention
+       s.cohort_size, COUNT(*) AS active_users, CAST(COUNT(*) / s.cohort_size AS DOUBLE) AS retention
 FROM k JOIN c USING (user_id) JOIN s USING (cohort_month)
 GROUP BY 1, 2, 3
 """

@@ -151,7 +151,7 @@ EMBEDDING_STATS_SQL = """
 WITH d AS (SELECT vec_id, label, list_transform(embedding, lambda x: CAST(x AS DOUBLE)) AS v FROM embeddings)
 SELECT vec_id, label, CAST(len(v) AS INTEGER) AS dim,
        CASE WHEN len(v) > 0 THEN sqrt(list_sum(list_transform(v, lambda x: x * x))) END AS l2_norm,
-       CASE WHEN len(v) > 0 THEN list_sum(v) / len(v) END AS mean_value,
+       CASE WHEN len(v) > 0 THEN CAST(list_sum(v) / len(v) AS DOUBLE) END AS mean_value,
        CASE WHEN len(v) > 0 THEN list_max(v) END AS max_value,
        CASE WHEN len(v) > 0 THEN CAST(list_position(v, list_max(v)) AS INTEGER) END AS argmax
 FROM d
