@@ -258,7 +258,7 @@ def last_touch_attribution_from(purchases: DataFrame, events: DataFrame,
                        F.col("event_ts").alias("touch_ts"), "referrer"))
     orders = purchases.filter(F.col("user_id").isNotNull()).select("order_id", "user_id", "order_ts")
     matched = asof_latest(orders, touches, "user_id", "order_ts", "event_ts", "event_id",
-                          ["touch_event_id", "touch_ts", "referrer"], bucket=lookback_hours * MICROS_PER_HOUR)
+                          ["touch_event_id", "touch_ts", "referrer"])
     in_window = (F.unix_micros("order_ts") - F.unix_micros("touch_ts")) <= lookback_hours * MICROS_PER_HOUR
     touch = F.when(in_window, F.col("touch_event_id"))
     return matched.select("order_id", "user_id", touch.alias("touch_event_id"),
