@@ -12,6 +12,7 @@ from kestrel.functions.text import clean_label
 from kestrel.functions.time import days_between, local_wallclock, utc_date, utc_month
 from kestrel.operators.dedup import unique_lines
 from kestrel.operators.ranking import global_rank, top_k_per_group
+from kestrel.operators.temporal import running_and_trailing_sums
 from kestrel.session import new_run_dir
 from kestrel.sources.tables import read_table
 
@@ -116,28 +117,25 @@ WHERE order_rank <= 3
 
 
 def running_customer_spend_from(purchases: DataFrame) -> DataFrame:
-    """Running and trailing-30-day spend per known customer.
+    """Running and trailing-30-day spend per known customer, with the previous
+    order and the gap since it.
 
-    Each customer's orders form one window partition sorted by time; the
-    trailing sum is a range frame over the order time in microseconds.
+    The sums are computed per (customer, day) and stitched together with a
+    per-day summary, so a customer holding a large share of all orders is
+    spread over many tasks instead of one window partition.
     """
     orders = (not_cancelled(purchases)
               .filter(F.col("user_id").isNotNull() & F.col("total_amount").isNotNull())
-              .select("order_id", "user_id", "order_ts", "total_amount",
-                      F.unix_micros("order_ts").alias("_t")))
-    by_user = Window.partitionBy("user_id").orderBy("order_ts", "order_id")
-    running = by_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+              .select("order_id", "user_id", "order_ts", "total_amount"))
     thirty_days = 30 * 86_400 * 1_000_000
-    trailing = (Window.partitionBy("user_id").orderBy("_t")
-                .rangeBetween(-thirty_days + 1, Window.currentRow))
-    prev_ts = F.lag("order_ts").over(by_user)
-    return orders.select(
+    sums = running_and_trailing_sums(orders, "user_id", "order_ts", "order_id", "total_amount",
+                                     lookback=thirty_days, prev_cols=["order_id", "order_ts"])
+    return sums.select(
         "order_id", "user_id", "order_ts", "total_amount",
-        F.sum("total_amount").over(running).cast("decimal(22,2)").alias("running_spend"),
-        F.sum("total_amount").over(trailing).cast("decimal(22,2)").alias("trailing_30d_spend"),
-        F.lag("order_id").over(by_user).alias("prev_order_id"),
-        prev_ts.alias("prev_order_ts"),
-        days_between(F.col("order_ts"), prev_ts).alias("gap_days"),
+        F.col("_running").cast("decimal(22,2)").alias("running_spend"),
+        F.col("_trailing").cast("decimal(22,2)").alias("trailing_30d_spend"),
+        "prev_order_id", "prev_order_ts",
+        days_between(F.col("order_ts"), F.col("prev_order_ts")).alias("gap_days"),
     )
 
 
