@@ -106,10 +106,24 @@ def interactions(purchases: DataFrame, lines: DataFrame, events: DataFrame) -> D
             .agg(F.sum("w").alias("strength")))
 
 
+def _unseen(recs: DataFrame, seen: DataFrame) -> DataFrame:
+    """Flatten ALS recommendation lists and drop the products already seen."""
+    flat = recs.select("_u", F.explode("recommendations").alias("r"))
+    flat = flat.select("_u", F.col("r._i").alias("_i"), F.col("r.rating").alias("score"))
+    return flat.join(seen, ["_u", "_i"], "left_anti")
+
+
 def product_recommendations_from(purchases: DataFrame, lines: DataFrame, events: DataFrame,
-                                 k: int = 10, rank: int = 16, seed: int = 7) -> DataFrame:
+                                 k: int = 10, rank: int = 16, seed: int = 7, margin: int = 20) -> DataFrame:
     """Top-k products per known customer from implicit-feedback ALS, leaving
-    out products the customer already bought."""
+    out products the customer already bought.
+
+    Every customer first gets ``k + margin`` candidates.  A customer who had
+    bought more than ``margin`` of them is asked again for ``k`` plus the
+    largest number of products any such customer bought, which always leaves
+    ``k`` unseen products when the catalogue has them, so the result is the
+    exact top-k of unseen products for everyone.
+    """
     data = interactions(purchases, lines, events)
     # ALS wants int ids; number the distinct ids 0..n-1 with a distributed rank.
     users = global_rank(data.select("user_id").distinct(), [F.col("user_id")], "_u") \
@@ -121,15 +135,23 @@ def product_recommendations_from(purchases: DataFrame, lines: DataFrame, events:
               rank=rank, maxIter=8, regParam=0.05, alpha=10.0, seed=seed,
               coldStartStrategy="drop", nonnegative=True)
     model = als.fit(indexed)
-    recs = model.recommendForAllUsers(k + 20)
-    flat = recs.select("_u", F.posexplode("recommendations").alias("pos", "r"))
-    flat = (flat.select("_u", F.col("r._i").alias("_i"), F.col("r.rating").alias("score"))
-            .join(users, "_u").join(items, "_i").select("user_id", "product_id", "score"))
-    bought = (lines.select("order_id", "product_id")
-              .join(purchases.select("order_id", "user_id"), "order_id").select("user_id", "product_id"))
-    fresh = flat.join(bought, ["user_id", "product_id"], "left_anti")
-    w = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("product_id"))
-    return (fresh.withColumn("rec_rank", F.row_number().over(w)).filter(F.col("rec_rank") <= k)
+    seen = (lines.select("order_id", "product_id")
+            .join(purchases.select("order_id", "user_id"), "order_id")
+            .join(users, "user_id").join(items, "product_id").select("_u", "_i").distinct())
+    n_items = items.count()
+    first = _unseen(model.recommendForAllUsers(k + margin), seen).checkpoint()
+    n_seen = seen.groupBy("_u").agg(F.count(F.lit(1)).alias("_n_seen"))
+    got = first.groupBy("_u").agg(F.count(F.lit(1)).alias("_got"))
+    short = (n_seen.filter(F.col("_n_seen") > margin).join(got, "_u", "left")
+             .filter(F.coalesce(F.col("_got"), F.lit(0)) < k))
+    most_seen = short.agg(F.max("_n_seen")).collect()[0][0] if k + margin < n_items else None
+    fresh = first
+    if most_seen is not None:
+        again = _unseen(model.recommendForUserSubset(short.select("_u"), min(n_items, k + most_seen)), seen)
+        fresh = first.join(short.select("_u"), "_u", "left_anti").unionByName(again)
+    w = Window.partitionBy("_u").orderBy(F.desc("score"), F.asc("_i"))
+    top = fresh.withColumn("rec_rank", F.row_number().over(w)).filter(F.col("rec_rank") <= k)
+    return (top.join(users, "_u").join(items, "_i")
             .select("user_id", F.col("rec_rank").cast("int").alias("rec_rank"), "product_id", "score"))
 
 

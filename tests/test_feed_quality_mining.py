@@ -160,3 +160,14 @@ def test_models_produce_sane_output(spark, sf01):
     held = read_table(spark, sf01, "product_reviews").filter(
         F.col("rating").isNotNull() & (F.col("review_id") % 5 == 0)).count()
     assert scored.count() == held
+
+
+def test_recommendations_second_pass_is_exact(spark, sf001):
+    tables = [read_table(spark, sf001, t) for t in ("purchases", "purchase_lines", "web_events")]
+    bought = (tables[1].join(tables[0], "order_id").select("user_id", "product_id").distinct())
+    n_products = tables[1].select("product_id").distinct().count()
+    wide = mining.product_recommendations_from(*tables, k=5, margin=n_products)
+    narrow = mining.product_recommendations_from(*tables, k=5, margin=0)
+    cols = ["user_id", "rec_rank", "product_id"]
+    assert narrow.join(bought, ["user_id", "product_id"]).count() == 0
+    assert sorted(narrow.select(*cols).collect()) == sorted(wide.select(*cols).collect())
