@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kestrel.session import shared_dir
+
 
 def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column],
                     k: int, rank_col: str = "rank", salt_buckets: int = 16,
@@ -40,6 +42,7 @@ def global_rank(df: DataFrame, order_cols: Sequence[Column], rank_col: str = "ra
     its partition's offset plus its position in the partition.
     """
     order_cols = list(order_cols)
+    shared_dir(df.sparkSession)
     ordered = (df.repartitionByRange(*order_cols)
                .sortWithinPartitions(*order_cols)
                .withColumn("_pid", F.spark_partition_id())

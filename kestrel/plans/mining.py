@@ -21,7 +21,7 @@ from kestrel.functions.text import clean_label, norm_lower
 from kestrel.functions.time import days_between
 from kestrel.operators.ranking import global_rank
 from kestrel.plans.orders import known_buyer_orders
-from kestrel.session import new_run_dir
+from kestrel.session import new_run_dir, shared_dir
 from kestrel.sources.tables import read_table
 
 
@@ -124,6 +124,7 @@ def product_recommendations_from(purchases: DataFrame, lines: DataFrame, events:
     ``k`` unseen products when the catalogue has them, so the result is the
     exact top-k of unseen products for everyone.
     """
+    shared_dir(purchases.sparkSession)
     data = interactions(purchases, lines, events)
     # ALS wants int ids; number the distinct ids 0..n-1 with a distributed rank.
     users = global_rank(data.select("user_id").distinct(), [F.col("user_id")], "_u") \
@@ -239,6 +240,7 @@ def review_rating_classifier_from(reviews: DataFrame, model_path: str | None = N
         "review_id", "label", vector_to_array("probability")[1].alias("p_positive"))
     scored = scored.withColumn("predicted", (F.col("p_positive") >= 0.5).cast("int"))
     if metrics_path:
+        shared_dir(scored.sparkSession)
         scored = scored.checkpoint()
         auc = BinaryClassificationEvaluator(rawPredictionCol="p_positive", labelCol="label",
                                             metricName="areaUnderROC").evaluate(scored)
