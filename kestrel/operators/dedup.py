@@ -26,19 +26,24 @@ def first_by(df: DataFrame, key_cols: Sequence[str], order_col: str,
                          *[F.col("_row")[c].alias(c) for c in others]).select(*df.columns)
 
 
-def first_arrival(events: DataFrame) -> DataFrame:
+def first_arrival(events: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per ``event_id``: its earliest-arriving copy (least ``ingest_ts``).
 
     Copies that share ``event_id`` and ``ingest_ts`` are equal, so any of them
-    is the copy.
+    is the copy.  ``columns`` names the other columns the caller needs; the
+    row struct the aggregation carries hides its fields from column pruning,
+    so without it every column of the table is read and shuffled.
     """
+    if columns is not None:
+        keys = ["event_id", "ingest_ts"]
+        events = events.select(*keys, *[c for c in columns if c not in keys])
     return first_by(events, ["event_id"], "ingest_ts")
 
 
 def unique_lines(lines: DataFrame) -> DataFrame:
     """Order lines with repeated (order_id, line_no) rows counted once.
 
-    The lines are hash-partitioned on ``order_id`` once; the deduplication and
-    any later per-order aggregation or join on ``order_id`` reuse it.
+    The deduplication shuffles on both columns, so an order with a huge
+    number of lines is still spread over many tasks.
     """
-    return lines.repartition("order_id").dropDuplicates(["order_id", "line_no"])
+    return lines.dropDuplicates(["order_id", "line_no"])

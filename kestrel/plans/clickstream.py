@@ -26,7 +26,7 @@ def _events(spark: SparkSession, folder: str) -> DataFrame:
 
 def event_props_fields_from(events: DataFrame) -> DataFrame:
     obj = json_object("props")
-    return first_arrival(events).select(
+    return first_arrival(events, ["props"]).select(
         "event_id",
         is_json_object("props").alias("valid_json"),
         json_int(obj, "order_id").alias("order_id"),
@@ -47,7 +47,7 @@ def props_key_values_from(events: DataFrame) -> DataFrame:
     is read as ``map<string, variant>`` and exploded, so each value keeps its
     JSON type."""
     obj = F.try_variant_get(json_object("props"), "$", "map<string,variant>")
-    exploded = (first_arrival(events).select("event_id", F.explode(obj).alias("prop_key", "value")))
+    exploded = (first_arrival(events, ["props"]).select("event_id", F.explode(obj).alias("prop_key", "value")))
     value = F.col("value")
     vtype = json_type_name(value)
     text = (F.when(vtype == "string", F.try_variant_get(value, "$", "string"))
@@ -64,7 +64,7 @@ def url_parts_from(events: DataFrame) -> DataFrame:
     query = url_query("page_url")
     pieces = F.filter(F.split(query, "&"), lambda p: p != "")
     campaign = F.filter(pieces, lambda p: p.startswith("utm_campaign="))
-    return first_arrival(events).select(
+    return first_arrival(events, ["page_url"]).select(
         "event_id",
         url_host("page_url").alias("host"),
         url_path("page_url").alias("path"),
@@ -84,7 +84,7 @@ def url_parts(spark: SparkSession, folder: str) -> DataFrame:
 def daily_active_users_from(events: DataFrame) -> DataFrame:
     """Two-level aggregation: events per (day, user) first, then per day, so
     the busiest user's share needs no second pass and no user is gathered."""
-    per_user = (first_arrival(events).filter(F.col("event_ts").isNotNull())
+    per_user = (first_arrival(events, ["event_ts", "user_id"]).filter(F.col("event_ts").isNotNull())
                 .groupBy(utc_date("event_ts").alias("event_day"), "user_id")
                 .agg(F.count(F.lit(1)).alias("_n")))
     known = F.col("user_id").isNotNull()
@@ -102,7 +102,7 @@ def daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def event_type_pivot_daily_from(events: DataFrame) -> DataFrame:
-    typed = (first_arrival(events).filter(F.col("event_ts").isNotNull())
+    typed = (first_arrival(events, ["event_ts", "event_type"]).filter(F.col("event_ts").isNotNull())
              .select(utc_date("event_ts").alias("event_day"), clean_label("event_type").alias("t")))
     counts = [F.count(F.when(F.col("t") == name, 1)).alias(f"n_{name}") for name in EVENT_TYPES]
     other = F.count(F.when(~F.col("t").isin(*EVENT_TYPES) | F.col("t").isNull(), 1)).alias("n_other")
@@ -114,7 +114,7 @@ def event_type_pivot_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_event_report_from(events: DataFrame, threshold_hours: float = 1.0) -> DataFrame:
-    e = first_arrival(events)
+    e = first_arrival(events, ["event_ts"])
     delay = F.unix_micros("ingest_ts") - F.unix_micros("event_ts")
     return (e.groupBy(utc_date("ingest_ts").alias("ingest_date"))
             .agg(F.count(F.lit(1)).alias("n_events"),
@@ -132,9 +132,8 @@ def events_enriched_from(events: DataFrame, accounts: DataFrame, products: DataF
                          stores: DataFrame) -> DataFrame:
     """Left joins to the three dimensions.  A very active user's events meet
     one account row; adaptive execution splits skewed join partitions."""
-    e = first_arrival(events).select("event_id", "event_ts", "user_id",
-                                     clean_label("event_type").alias("event_type"),
-                                     "product_id", "store_id")
+    e = first_arrival(events, ["event_ts", "user_id", "event_type", "product_id", "store_id"]).select(
+        "event_id", "event_ts", "user_id", clean_label("event_type").alias("event_type"), "product_id", "store_id")
     acc = accounts.select("user_id", clean_code("country").alias("user_country"),
                           F.col("tier").alias("user_tier"))
     prod = products.select("product_id", F.col("category").alias("product_category"))
@@ -150,7 +149,8 @@ def events_enriched(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conversion_funnel_daily_from(events: DataFrame) -> DataFrame:
-    e = (first_arrival(events).filter(F.col("event_ts").isNotNull() & F.col("user_id").isNotNull())
+    e = (first_arrival(events, ["event_ts", "user_id", "event_type"])
+         .filter(F.col("event_ts").isNotNull() & F.col("user_id").isNotNull())
          .select(utc_date("event_ts").alias("event_day"), "user_id", clean_label("event_type").alias("t")))
     per_user = (e.groupBy("event_day", "user_id")
                 .agg(F.max((F.col("t") == "view").cast("int")).alias("v"),
@@ -203,7 +203,8 @@ SESSION_GAP = 30 * 60 * 1_000_000
 
 
 def sessionize_events_from(events: DataFrame) -> DataFrame:
-    e = (first_arrival(events).filter(F.col("event_ts").isNotNull() & F.col("user_id").isNotNull())
+    e = (first_arrival(events, ["user_id", "event_ts"])
+         .filter(F.col("event_ts").isNotNull() & F.col("user_id").isNotNull())
          .select("event_id", "user_id", "event_ts"))
     return sessionize(e, "user_id", "event_ts", "event_id", SESSION_GAP).select(
         "event_id", "user_id", "event_ts", "session_index", "session_start", "event_seq")
@@ -214,7 +215,7 @@ def sessionize_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _typed_events(events: DataFrame, event_type: str) -> DataFrame:
-    return (first_arrival(events)
+    return (first_arrival(events, ["event_type", "event_ts", "user_id", "product_id"])
             .filter((clean_label("event_type") == event_type) & F.col("event_ts").isNotNull()
                     & F.col("user_id").isNotNull()))
 
@@ -251,7 +252,7 @@ def last_touch_attribution_from(purchases: DataFrame, events: DataFrame,
                                 lookback_hours: int = 24) -> DataFrame:
     """The latest referred event at or before the order; it is the touch when
     it lies within the lookback, else the order is 'direct'."""
-    touches = (first_arrival(events)
+    touches = (first_arrival(events, ["user_id", "event_ts", "referrer"])
                .filter(F.col("user_id").isNotNull() & F.col("event_ts").isNotNull()
                        & F.col("referrer").isNotNull())
                .select("user_id", "event_ts", "event_id", F.col("event_id").alias("touch_event_id"),
@@ -273,7 +274,8 @@ def last_touch_attribution(spark: SparkSession, folder: str) -> DataFrame:
 def purchase_events(events: DataFrame) -> DataFrame:
     """First-arrival purchase events whose props carry an integer order_id."""
     obj = json_object("props")
-    return (first_arrival(events).filter(clean_label("event_type") == "purchase")
+    return (first_arrival(events, ["event_type", "event_ts", "store_id", "props"])
+            .filter(clean_label("event_type") == "purchase")
             .select("event_id", "event_ts", "store_id",
                     json_int(obj, "order_id").alias("order_id"),
                     json_decimal_str(obj, "value").alias("value"),

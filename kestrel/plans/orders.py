@@ -371,8 +371,10 @@ def daily_store_revenue_from(purchases: DataFrame, lines: DataFrame, stores: Dat
 
 def write_date_partitions(df: DataFrame, path: str, date_col: str) -> None:
     """Write ``df`` partitioned by ``date_col``; partitions present in ``df``
-    are replaced and all others are left as they are."""
-    (df.repartition(date_col).write
+    are replaced and all others are left as they are.  Rows are rebalanced
+    by date (adaptive execution splits a very large date) to keep files few
+    and of even size."""
+    (df.hint("rebalance", date_col).write
      .mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(date_col).parquet(path))
 
