@@ -18,10 +18,6 @@ from kestrel.sources.tables import read_table
 EVENT_TYPES = ["view", "click", "search", "add_to_cart", "purchase", "error", "signup", "logout"]
 
 
-def _events(spark: SparkSession, folder: str) -> DataFrame:
-    return first_arrival(read_table(spark, folder, "web_events"))
-
-
 # --- per-event fields -----------------------------------------------------------
 
 def event_props_fields_from(events: DataFrame) -> DataFrame:

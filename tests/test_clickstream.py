@@ -1,7 +1,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from kestrel.plans import clickstream as cs
 from tests.helpers import assert_same_rows, duck
