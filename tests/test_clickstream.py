@@ -24,3 +24,14 @@ SQL_CASES = [
 def test_matches_sql(spark, data_root, job, sql, scale):
     folder = os.path.join(data_root, scale)
     assert_same_rows(job(spark, folder), duck(folder), sql)
+
+
+@pytest.mark.parametrize("job", [cs.daily_active_users, cs.sessionize_events, cs.late_event_report,
+                                 cs.conversion_funnel_daily])
+def test_event_jobs_read_only_needed_columns(spark, sf001, job):
+    plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "web_events" in line]
+    assert scans
+    for line in scans:
+        columns = line.split("FileScan parquet [")[1].split("]")[0]
+        assert "props#" not in columns and "page_url#" not in columns and "referrer#" not in columns
