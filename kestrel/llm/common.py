@@ -56,6 +56,14 @@ def map_texts(docs: DataFrame, id_col: str, text_col: str,
             .mapInArrow(run, schema))
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """``df`` written to the shared folder and read back, so that later steps
     neither repeat its work nor depend on the executors that did it."""

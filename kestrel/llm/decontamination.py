@@ -96,7 +96,7 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_i
 def drop_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the documents that hold an item of the benchmark."""
     found = find_benchmark_items(docs, items, id_col, text_col).select(F.col(id_col).alias("_found")).distinct()
-    return docs.join(found, F.col(id_col) == F.col("_found"), "left_anti")
+    return docs.join(found, docs[id_col] == found["_found"], "left_anti")
 
 
 def document_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:

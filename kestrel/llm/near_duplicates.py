@@ -180,7 +180,7 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """``docs`` with only the document of the least id of each group of near duplicates."""
     groups = near_duplicates(docs.select(id_col, text_col), id_col, text_col, words, distance)
     first = groups.select(F.col("component_id").alias("_first")).distinct()
-    return docs.join(first, F.col(id_col) == F.col("_first"), "left_semi").dropDuplicates([id_col])
+    return docs.join(first, docs[id_col] == first["_first"], "left_semi").dropDuplicates([id_col])
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
