@@ -96,20 +96,31 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     """
     date = date or dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col(html_col), F.lit("")).cast("binary")
-    rows = pages.select(F.col(id_col).cast("bigint").alias("page_id"), F.col(url_col).alias("url"), payload.alias("payload"),
-                        F.sha1(payload).alias("digest"))
-    digests = stored(rows.select("page_id", "digest", F.octet_length("payload").alias("n")), "archive")
+    rows = pages.select(url_key(F.col(url_col)).alias("key"), F.col(id_col).cast("bigint").alias("page_id"),
+                        F.sha1(payload).alias("digest"), F.lit(None).cast("bigint").alias("refers_to"),
+                        F.col(url_col).alias("url"), payload.alias("payload"))
+    digests = stored(rows.select("key", "page_id", "digest", F.octet_length("payload").alias("n")), "archive")
     kept = (digests.filter(F.col("n") >= least_bytes).groupBy("digest")
             .agg(F.max("page_id").alias("refers_to"), F.count("*").alias("_n")).filter("_n > 1").drop("_n"))
-    revisits = digests.join(kept, "digest").filter("page_id <> refers_to").select("page_id", "digest", "refers_to").distinct()
-    ordered = (rows.join(revisits, ["page_id", "digest"], "left").withColumn("key", url_key(F.col("url")))
-               .select("key", "page_id", "url", "payload", "digest", "refers_to"))
-    ordered = ordered.repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id")
+    # A note with the id to refer to is sorted before its page, so that payloads are moved only once.
+    notes = (digests.join(kept, "digest").filter("page_id <> refers_to").distinct()
+             .select("key", "page_id", "digest", "refers_to", F.lit(None).cast("string").alias("url"), F.lit(None).cast("binary").alias("payload")))
+    ordered = (rows.unionByName(notes).repartitionByRange("key", "page_id")
+               .sortWithinPartitions("key", "page_id", F.col("payload").isNotNull()))
+
+    def noted(rows):
+        refers = {}
+        for row in rows:
+            if row["payload"] is None:
+                refers = {k: v for k, v in refers.items() if k[0] == row["page_id"]}
+                refers[row["page_id"], row["digest"]] = row["refers_to"]
+            else:
+                yield row | {"refers_to": refers.get((row["page_id"], row["digest"]))}
 
     def write(batches):
         store, path = open_folder(folder)
         name, entries, directory, at = uuid.uuid4().hex, [], [], 0
-        rows = (row for batch in batches for part in range(0, batch.num_rows, 100) for row in batch.slice(part, 100).to_pylist())
+        rows = noted(row for batch in batches for part in range(0, batch.num_rows, 100) for row in batch.slice(part, 100).to_pylist())
         first = next(rows, None)
         if first is None:
             return
@@ -192,7 +203,8 @@ def read_archives(catalogue: DataFrame, folder: str) -> DataFrame:
                     part = list(archives.records(row["name"], entries[start:start + 100]))
                     yield pa.RecordBatch.from_pylist([{k: r[k] for k in _RECORD.names} for r in part], schema=_RECORD)
 
-    return (catalogue.mapInArrow(blocks, "name string, at bigint, size bigint").repartition("name", "at")
+    tasks = int(catalogue.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (catalogue.mapInArrow(blocks, "name string, at bigint, size bigint").repartition(tasks, "name", "at")
             .mapInArrow(read, _RECORD_SQL))
 
 
