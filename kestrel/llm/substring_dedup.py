@@ -29,8 +29,8 @@ PERIOD = 57
 # Differences of these give every number modulo PERIOD.
 COVER = (0, 1, 3, 13, 32, 36, 43, 52)
 # Bytes of text that are handled at once, and that a bucket or partition has.
-BLOCK_BYTES = 2 << 20
-PART_BYTES = 32 << 20
+BLOCK_BYTES = 1 << 20
+PART_BYTES = 16 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _TABLE = np.random.default_rng(1).integers(0, 1 << 64, 256, dtype=np.uint64)
@@ -64,8 +64,10 @@ class Block:
         np.cumsum(_TABLE[self.data] * _power(_BASE, len(self.data)), out=out[1:])
         return out
 
-    def texts_of(self, at: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.ends, at, side="right")
+    @cached_property
+    def text_at(self) -> np.ndarray:
+        """The text of every place."""
+        return np.repeat(np.arange(len(self.ends), dtype=np.int32), self.ends - self.starts)
 
     def keys(self, at: np.ndarray, length: int) -> np.ndarray:
         """Hashes of the strings of ``length`` bytes at the places ``at``."""
@@ -80,7 +82,7 @@ class Block:
 
     def fitting(self, at: np.ndarray, length: int) -> np.ndarray:
         """Those of ``at`` where ``length`` bytes do not run over their text's end."""
-        return at[at + length <= self.ends[self.texts_of(at)]]
+        return at[at + length <= self.ends[self.text_at[at]]]
 
 
 class Ranking:
@@ -88,9 +90,17 @@ class Ranking:
 
     def __init__(self, block: Block, at: np.ndarray, length: int):
         self.at = at
-        self.keys, self.first, self.which, self.counts = np.unique(
-            block.keys(at, length), return_index=True, return_inverse=True, return_counts=True)
-        self.ids = block.ids[block.texts_of(at[self.first])]
+        keys = block.keys(at, length)
+        order = np.argsort(keys)
+        keys = keys[order]
+        new = np.ones(len(at), bool)
+        np.not_equal(keys[1:], keys[:-1], out=new[1:])
+        starts = np.flatnonzero(new)
+        self.keys, self.counts = keys[starts], np.diff(starts, append=len(at))
+        self.first = np.minimum.reduceat(order, starts) if len(at) else order
+        self.which = np.empty(len(at), np.int32)
+        self.which[order] = np.cumsum(new, dtype=np.int32) - 1
+        self.ids = block.ids[block.text_at[at[self.first]]]
 
     def bounds(self, buckets: int) -> np.ndarray:
         edges = np.arange(1, buckets, dtype=np.uint64) * np.uint64((1 << 64) // buckets)
@@ -122,10 +132,9 @@ def examine(block: Block, found: list[list[dict] | None], buckets: int) -> Ranki
     """The next strings to rank, given what was found of those before; after
     the third ranking, which bytes of the block occur earlier."""
     n, length = len(block.data), block.length
-    place = np.arange(n)
-    in_text = place - np.repeat(block.starts, block.ends - block.starts)
-    cover = np.isin(np.arange(PERIOD), COVER)
-    samples = Ranking(block, block.fitting(place[cover[in_text % PERIOD]], length - PERIOD + 1), length - PERIOD + 1)
+    cover = np.tile(np.isin(np.arange(PERIOD), COVER), max(block.ends - block.starts, default=0) // PERIOD + 1)
+    covered = np.concatenate([np.zeros(0, bool), *[cover[:size] for size in block.ends - block.starts]])
+    samples = Ranking(block, block.fitting(np.flatnonzero(covered), length - PERIOD + 1), length - PERIOD + 1)
     if not found:
         return samples
     tied = samples.at[(samples.marks(found[0], buckets) | (samples.counts > 1))[samples.which]]
@@ -134,7 +143,7 @@ def examine(block: Block, found: list[list[dict] | None], buckets: int) -> Ranki
         return longer
     settled = longer.repeats(found[1], buckets)
     settled = block.spread(settled, settled + PERIOD)
-    unsure = block.spread(np.maximum(tied - PERIOD + 1, block.starts[block.texts_of(tied)]), tied + 1) & ~settled
+    unsure = block.spread(np.maximum(tied - PERIOD + 1, block.starts[block.text_at[tied]]), tied + 1) & ~settled
     rest = Ranking(block, block.fitting(np.flatnonzero(unsure), length), length)
     if len(found) == 2:
         return rest
