@@ -151,7 +151,7 @@ def examine(block: Block, found: list[list[dict] | None], buckets: int) -> Ranki
     return block.spread(repeated, repeated + length)
 
 
-def _pack(batches):
+def _pack(batches, block_bytes: int):
     """Rows of texts to rows of blocks."""
     held, size = [], 0
 
@@ -164,7 +164,7 @@ def _pack(batches):
     for batch in batches:
         for key, text in zip(*batch.columns, strict=True):
             text = text.as_py()
-            if held and size + len(text) > BLOCK_BYTES:
+            if held and size + len(text) > block_bytes:
                 yield block()
                 held, size = [], 0
             held.append((key.as_py(), text))
@@ -190,7 +190,8 @@ def _mark(group: pd.DataFrame) -> pd.DataFrame:
                          "marks": [np.packbits(part).tobytes() for part in np.split(marks, ends[:-1])]})
 
 
-def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 100) -> DataFrame:
+def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 100,
+                 block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """What stays of every text once all is removed that occurs earlier.
 
     A byte goes if a string of ``length`` bytes (at least 80) covers it that
@@ -215,7 +216,7 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     buckets = 1 << max(3, math.ceil(math.log2(max(1, size / PART_BYTES))))
     parts = max(buckets, int(spark.conf.get("spark.sql.shuffle.partitions")))
     name = f"text_blocks_{uuid.uuid4().hex}"
-    (texts.mapInArrow(_pack, "ids binary, data binary, ends binary").withColumn("block", F.monotonically_increasing_id())
+    (texts.mapInArrow(lambda batches: _pack(batches, block_bytes), "ids binary, data binary, ends binary").withColumn("block", F.monotonically_increasing_id())
      .write.bucketBy(parts, "block").option("path", new_run_dir(spark, "text_blocks")).saveAsTable(name))
     blocks = spark.table(name)
     known: list[str] = []
