@@ -49,16 +49,16 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), share
                     .otherwise(F.least(cap, F.col("_rest") * F.col("_weight") / F.col("_open"))).alias("target")))
 
 
-_DOC = "struct<row: bigint, key: bigint, size: double, part: double>"
-_DONE = "array<struct<row: bigint, size: double, copies: int>>"
+_DOC = "struct<key: bigint, row: bigint, size: double, part: double>"
+_DONE = "array<struct<key: bigint, row: bigint, size: double, copies: int>>"
 
 
 def _doc(of: Column, part: Column) -> Column:
-    return F.struct(of["row"], of["key"], of["size"], part).cast(_DOC)
+    return F.struct(of["key"], of["row"], of["size"], part).cast(_DOC)
 
 
 def _decided(doc: Column, copies: int) -> Column:
-    return F.array(F.struct(doc["row"], doc["size"], F.lit(copies))).cast(_DONE)
+    return F.array(F.struct(doc["key"], doc["row"], doc["size"], F.lit(copies))).cast(_DONE)
 
 
 def _pair(state: Column, new: Column) -> Column:
@@ -96,7 +96,7 @@ def _settle(held: Column, done: Column) -> Column:
     documents, largest first, where that brings the source nearer its target."""
     last = F.when(held["part"] >= 0.5, 1).otherwise(0)
     whole = F.when(held.isNull(), done).otherwise(
-        F.concat(done, F.array(F.struct(held["row"], held["size"], last)).cast(_DONE)))
+        F.concat(done, F.array(F.struct(held["key"], held["row"], held["size"], last)).cast(_DONE)))
     short = F.coalesce(held["size"] * (held["part"] - last), F.lit(0.0))  # words missing, or over if negative
 
     def step(state, doc):
@@ -104,10 +104,10 @@ def _settle(held: Column, done: Column) -> Column:
         flip = F.abs(state["short"] - gain) < F.abs(state["short"])
         copies = F.when(flip, 1 - doc["copies"]).otherwise(doc["copies"])
         return F.struct((state["short"] - F.when(flip, gain).otherwise(0.0)).alias("short"),
-                        F.concat(state["done"], F.array(F.struct(doc["row"], doc["size"], copies)).cast(_DONE)).alias("done"))
+                        F.concat(state["done"], F.array(F.struct(doc["key"], doc["row"], doc["size"], copies)).cast(_DONE)).alias("done"))
 
     largest_first = F.array_sort(whole, lambda a, b: F.when(a["size"] > b["size"], -1).when(a["size"] < b["size"], 1)
-                                 .when(a["row"] < b["row"], -1).when(a["row"] > b["row"], 1).otherwise(0))
+                                 .when(a["key"] < b["key"], -1).when(a["key"] > b["key"], 1).otherwise(0))
     return F.aggregate(largest_first, F.struct(short.alias("short"), F.array().cast(_DONE).alias("done")), step)["done"]
 
 
@@ -143,7 +143,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      .withColumn("_whole", F.when(F.col("size") > 0, F.floor(expected)).otherwise(0).cast("int"))
                      .withColumn("_part", F.when(F.col("size") > 0, expected - F.floor(expected)).otherwise(0.0)), "mix_sources")
 
-    doc = F.struct(F.col("_row"), F.col("_key"), F.col("size").cast("double"), F.col("_part")).cast(_DOC)
+    doc = F.struct(F.col("_key"), F.col("_row"), F.col("size").cast("double"), F.col("_part")).cast(_DOC)
     open_docs = planned.filter("_part > 0").select("source", "_n", doc.alias("doc"))
     aside = F.pmod(F.col("doc.key"), F.col("_n")) < GROUP
     last, rest = open_docs.filter(aside), open_docs.filter(~aside)
