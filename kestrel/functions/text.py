@@ -21,6 +21,11 @@ def squash_spaces(c: Column | str) -> Column:
     return F.regexp_replace(collapsed, r"^ | $", "")
 
 
+def strip_spaces(c: Column | str) -> Column:
+    """The text without white space of any kind at its ends."""
+    return F.regexp_replace(_col(c), rf"^{SPACE_RUN}|{SPACE_RUN}$", "")
+
+
 def norm_lower(c: Column | str) -> Column:
     """Trimmed, space-collapsed, Unicode lower-cased text."""
     return F.lower(squash_spaces(c))
@@ -35,9 +40,9 @@ def tokens(c: Column | str) -> Column:
 
 def clean_code(c: Column | str) -> Column:
     """Trimmed and upper-cased, for codes such as SKUs and currencies."""
-    return F.upper(F.trim(_col(c)))
+    return F.upper(strip_spaces(c))
 
 
 def clean_label(c: Column | str) -> Column:
     """Trimmed and lower-cased, for labels such as statuses and event types."""
-    return F.lower(F.trim(_col(c)))
+    return F.lower(strip_spaces(c))

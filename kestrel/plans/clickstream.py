@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.jsonprops import (
-    is_json_object, json_decimal_str, json_int, json_object, json_str, json_type_name)
+    is_json_object, json_decimal_str, json_int, json_object, json_member_rows, json_str)
 from kestrel.functions.text import clean_label, clean_code
 from kestrel.functions.time import MICROS_PER_HOUR, seconds_between, utc_date
 from kestrel.functions.urls import url_host, url_path, url_query
@@ -39,17 +39,10 @@ def event_props_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def props_key_values_from(events: DataFrame) -> DataFrame:
-    """One row per event and top-level key of its JSON properties: the object
-    is read as ``map<string, variant>`` and exploded, so each value keeps its
-    JSON type."""
-    obj = F.try_variant_get(json_object("props"), "$", "map<string,variant>")
-    exploded = (first_arrival(events, ["props"]).select("event_id", F.explode(obj).alias("prop_key", "value")))
-    value = F.col("value")
-    vtype = json_type_name(value)
-    text = (F.when(vtype == "string", F.try_variant_get(value, "$", "string"))
-            .when(vtype == "null", F.lit(None).cast("string"))
-            .otherwise(F.to_json(value)))
-    return exploded.select("event_id", "prop_key", vtype.alias("value_type"), text.alias("value_text"))
+    """One row per event and top-level key of its JSON properties, with the
+    values as they are written."""
+    valid = F.when(is_json_object("props"), F.col("props"))
+    return first_arrival(events, ["props"]).select("event_id", F.inline(json_member_rows(valid)))
 
 
 def props_key_values(spark: SparkSession, folder: str) -> DataFrame:

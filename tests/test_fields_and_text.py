@@ -59,7 +59,28 @@ def test_props_explode(spark):
     got = {(r.event_id, r.prop_key): (r.value_type, r.value_text)
            for r in cs.props_key_values_from(_events(spark, props)).collect()}
     assert got == {(1, "s"): ("string", "a b"), (1, "n"): ("number", "7"), (1, "b"): ("boolean", "true"),
-                   (1, "z"): ("null", None), (1, "o"): ("object", '{"x":[1,2]}'), (1, "l"): ("array", "[1]")}
+                   (1, "z"): ("null", None), (1, "o"): ("object", '{"x": [1, 2]}'), (1, "l"): ("array", "[1]")}
+
+
+def test_values_keep_the_text_as_written(spark):
+    # made-up event properties for the test
+    props = ['  {"p": 1.50 ,"e":1e3, "o": { "b" : 1,  "a": [ ] },"q":"\\u00e9\\n\\"", "":-0.0}\n']
+    got = {r.prop_key: (r.value_type, r.value_text) for r in cs.props_key_values_from(_events(spark, props)).collect()}
+    assert got == {"p": ("number", "1.50"), "e": ("number", "1e3"), "o": ("object", '{ "b" : 1,  "a": [ ] }'),
+                   "q": ("string", 'é\n"'), "": ("number", "-0.0")}
+
+
+def test_only_one_whole_object_is_valid(spark):
+    # made-up event properties for the test, most deliberately broken
+    props = ['{"a":1}}', '{"a":1} {"b":2}', '{"a":1},{"b":2}', '{"a":1}\n', '\t{} ', '{"a":1},"v":{}', '1', '"{}"', '', ' ', '[{}]', '{"a":1}]']
+    got = {r.event_id: r.valid_json for r in cs.event_props_fields_from(_events(spark, props)).collect()}
+    assert [i for i, valid in sorted(got.items()) if valid] == [4, 5]
+
+
+def test_all_white_space_around_a_sku_goes(spark):
+    df = spark.createDataFrame([(1, "\t ab-c-1\u00a0\r\n", " A\tb ")], "product_id bigint, sku string, title string")
+    row = catalog.normalize_product_text_from(df).first()
+    assert (row.sku_clean, row.sku_family, row.title_clean) == ("AB-C-1", "C", "a b")
 
 
 def test_empty_and_null_vectors(spark):
