@@ -11,25 +11,14 @@ from kestrel.session import shared_dir
 
 
 def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column],
-                    k: int, rank_col: str = "rank", salt_buckets: int = 16,
-                    salt_col: str | None = None) -> DataFrame:
+                    k: int, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows of every group under ``order_cols`` (a total order).
 
-    Two phases: rows are first ranked within (group, salt) sub-groups, where the
-    salt is a hash of ``salt_col`` (or of the whole row), and only each
-    sub-group's top ``k`` survive; the second phase ranks at most
-    ``k * salt_buckets`` rows per group.  A group holding a third of all rows
-    is thus spread over ``salt_buckets`` tasks instead of one.
+    Spark cuts each group to ``k`` rows per task before the shuffle, so a
+    group holding a large share of all rows costs no more than others.
     """
-    group_cols = list(group_cols)
-    salt_source = F.col(salt_col) if salt_col else F.struct(*[F.col(c) for c in df.columns])
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64(salt_source), F.lit(salt_buckets)))
-    w1 = Window.partitionBy(*group_cols, "_salt").orderBy(*order_cols)
-    first = (salted.withColumn("_r", F.row_number().over(w1))
-             .filter(F.col("_r") <= k).drop("_r", "_salt"))
-    w2 = Window.partitionBy(*group_cols).orderBy(*order_cols)
-    return (first.withColumn(rank_col, F.row_number().over(w2))
-            .filter(F.col(rank_col) <= k))
+    w = Window.partitionBy(*group_cols).orderBy(*order_cols)
+    return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)
 
 
 def global_rank(df: DataFrame, order_cols: Sequence[Column], rank_col: str = "rank") -> DataFrame:
