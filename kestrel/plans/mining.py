@@ -19,6 +19,7 @@ from pyspark.ml.functions import vector_to_array
 
 from kestrel.functions.text import clean_label, norm_lower
 from kestrel.functions.time import days_between
+from kestrel.operators.dedup import first_arrival
 from kestrel.operators.ranking import global_rank
 from kestrel.plans.orders import known_buyer_orders
 from kestrel.session import new_run_dir, shared_dir
@@ -70,7 +71,7 @@ def product_pair_affinity_from(lines: DataFrame, min_orders: int = 3) -> DataFra
             .select("product_a", "product_b", "n_both", "n_a", "n_b",
                     (F.col("n_both") / F.lit(n)).alias("support"),
                     (F.col("n_both") / F.col("n_a")).alias("confidence"),
-                    (F.col("n_both") * F.lit(n) / (F.col("n_a") * F.col("n_b"))).alias("lift")))
+                    (F.col("n_both").cast("double") * n / (F.col("n_a").cast("double") * F.col("n_b"))).alias("lift")))
 
 
 def product_pair_affinity(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,7 +101,8 @@ def interactions(purchases: DataFrame, lines: DataFrame, events: DataFrame) -> D
               .select("user_id", "product_id", F.lit(3.0).alias("w")))
     t = clean_label("event_type")
     weight = F.when(t == "add_to_cart", 2.0).when(t.isin("view", "click"), 1.0)
-    browsed = (events.filter(F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
+    browsed = (first_arrival(events, ["user_id", "product_id", "event_type"])
+               .filter(F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
                .select("user_id", "product_id", weight.alias("w")).filter(F.col("w").isNotNull()))
     return (bought.unionByName(browsed).groupBy("user_id", "product_id")
             .agg(F.sum("w").alias("strength")))
@@ -163,7 +165,9 @@ def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- customer segments ------------------------------------------------------------------
 
-SEGMENT_FEATURES = ["log_spend", "n_orders", "recency_days", "n_events", "n_views", "tenure_days"]
+# Counts are taken as logarithms: a few customers, or a crawler, have thousands
+# of times the events of others and would each fill a segment.
+SEGMENT_FEATURES = ["log_spend", "log_orders", "recency_days", "log_events", "log_views", "tenure_days"]
 
 
 def customer_features(purchases: DataFrame, events: DataFrame, accounts: DataFrame,
@@ -173,14 +177,15 @@ def customer_features(purchases: DataFrame, events: DataFrame, accounts: DataFra
               .agg(F.coalesce(F.sum("total_amount"), F.lit(0)).cast("double").alias("spend"),
                    F.count(F.lit(1)).cast("double").alias("n_orders"),
                    F.max("order_ts").alias("_last")))
-    browse = (events.filter(F.col("user_id").isNotNull()).groupBy("user_id")
-              .agg(F.count(F.lit(1)).cast("double").alias("n_events"),
-                   F.count(F.when(clean_label("event_type") == "view", 1)).cast("double").alias("n_views")))
+    browse = (first_arrival(events, ["user_id", "event_type"]).filter(F.col("user_id").isNotNull()).groupBy("user_id")
+              .agg(F.count(F.lit(1)).alias("n_events"),
+                   F.count(F.when(clean_label("event_type") == "view", 1)).alias("n_views")))
     return (orders.join(browse, "user_id", "left").join(accounts.select("user_id", "signup_ts"), "user_id", "left")
-            .select("user_id", F.log1p(F.greatest(F.col("spend"), F.lit(0.0))).alias("log_spend"), "n_orders",
+            .select("user_id", F.log1p(F.greatest(F.col("spend"), F.lit(0.0))).alias("log_spend"),
+                    F.log1p("n_orders").alias("log_orders"),
                     days_between(ref, F.col("_last")).alias("recency_days"),
-                    F.coalesce("n_events", F.lit(0.0)).alias("n_events"),
-                    F.coalesce("n_views", F.lit(0.0)).alias("n_views"),
+                    F.log1p(F.coalesce("n_events", F.lit(0))).alias("log_events"),
+                    F.log1p(F.coalesce("n_views", F.lit(0))).alias("log_views"),
                     F.coalesce(days_between(ref, F.col("signup_ts")), F.lit(0.0)).alias("tenure_days")))
 
 

@@ -98,7 +98,7 @@ def top3_orders_per_customer_from(purchases: DataFrame, k: int = 3) -> DataFrame
     order = [F.col("total_amount").desc(), F.col("order_ts").asc(), F.col("order_id").asc()]
     ranked = top_k_per_group(orders.select("user_id", "order_id", "total_amount", "currency",
                                            "order_ts"),
-                             ["user_id"], order, k, rank_col="order_rank", salt_col="order_id")
+                             ["user_id"], order, k, rank_col="order_rank")
     return ranked.select("user_id", F.col("order_rank").cast("int").alias("order_rank"),
                          "order_id", "total_amount", "currency", "order_ts")
 
