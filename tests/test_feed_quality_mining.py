@@ -162,6 +162,19 @@ def test_models_produce_sane_output(spark, sf01):
     assert scored.count() == held
 
 
+def test_segments_hold_many_customers_each(spark, data_root):
+    sizes = [r["count"] for r in mining.customer_segments_kmeans(spark, os.path.join(data_root, "sf0.1")).groupBy("segment").count().collect()]
+    assert len(sizes) == 5 and min(sizes) > 0.05 * sum(sizes)
+
+
+def test_classifier_tells_positive_reviews(spark, data_root):
+    scored = mining.review_rating_classifier(spark, os.path.join(data_root, "sf0.1")).toPandas()
+    ranks, positive = scored.p_positive.rank(), scored.label == 1
+    n, m = positive.sum(), (~positive).sum()
+    assert (scored.predicted == scored.label).mean() > 0.82
+    assert (ranks[positive].sum() - n * (n + 1) / 2) / (n * m) > 0.88
+
+
 def test_recommendations_second_pass_is_exact(spark, sf001):
     tables = [read_table(spark, sf001, t) for t in ("purchases", "purchase_lines", "web_events")]
     bought = (tables[1].join(tables[0], "order_id").select("user_id", "product_id").distinct())
