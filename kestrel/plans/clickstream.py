@@ -11,6 +11,7 @@ from kestrel.functions.text import clean_label, clean_code
 from kestrel.functions.time import MICROS_PER_HOUR, seconds_between, utc_date
 from kestrel.functions.urls import url_host, url_path, url_query
 from kestrel.operators.dedup import first_arrival
+from kestrel.operators.lookup import left_lookup
 from kestrel.operators.sketches import heavy_hitters
 from kestrel.operators.temporal import asof_latest, interval_join, sessionize
 from kestrel.sources.tables import read_table
@@ -119,15 +120,18 @@ def late_event_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def events_enriched_from(events: DataFrame, accounts: DataFrame, products: DataFrame,
                          stores: DataFrame) -> DataFrame:
-    """Left joins to the three dimensions.  A very active user's events meet
-    one account row; adaptive execution splits skewed join partitions."""
+    """Events with the account, product and store that they name.  Many name
+    none, so those are spread over all tasks; adaptive execution splits the
+    join partition of a very active user."""
     e = first_arrival(events, ["event_ts", "user_id", "event_type", "product_id", "store_id"]).select(
         "event_id", "event_ts", "user_id", clean_label("event_type").alias("event_type"), "product_id", "store_id")
     acc = accounts.select("user_id", clean_code("country").alias("user_country"),
                           F.col("tier").alias("user_tier"))
     prod = products.select("product_id", F.col("category").alias("product_category"))
     st = stores.select("store_id", F.col("country").alias("store_country"))
-    return (e.join(acc, "user_id", "left").join(prod, "product_id", "left").join(st, "store_id", "left")
+    for dimension, key in ((acc, "user_id"), (prod, "product_id"), (st, "store_id")):
+        e = left_lookup(e, dimension, key, "event_id")
+    return (e
             .select("event_id", "event_ts", "user_id", "event_type", "user_country", "user_tier",
                     "product_id", "product_category", "store_id", "store_country"))
 
