@@ -1,11 +1,12 @@
 """URL filter, web archives and repeated lines."""
 
 import hashlib
+import itertools
 
 from made_up_corpus import SCHEMA, documents
 
 from kestrel.llm import warc_archive
-from kestrel.llm.line_dedup import chunks, remove_repeated_chunks
+from kestrel.llm.line_dedup import chunk_bounds, line_hashes, remove_repeated_chunks, split_lines
 from kestrel.llm.url_filter import UrlRule, filter_urls
 from kestrel.llm.warc_archive import find_captures, read_archives, write_archives
 from kestrel.session import new_run_dir
@@ -72,31 +73,61 @@ def test_archive_of_no_pages(spark):
     assert read_archives(write_archives(none, folder), folder).count() == 0
 
 
-def test_chunks_join_to_the_text_and_shift_with_it():
-    for row in documents():
-        assert b"".join(chunks((row[1] or "").encode())) == (row[1] or "").encode()
-    body = "\n".join(f"line {i * i}" for i in range(60)).encode()
-    moved = chunks(b"something else\nin front\nof it\n" + body)
-    assert len(set(moved) & set(chunks(body))) >= len(chunks(body)) - 2
+def _chunks(text):
+    lines = split_lines((text or "").encode())
+    return [lines[a:b] for a, b in chunk_bounds(line_hashes(lines))]
 
 
-def test_repeated_chunks_go_but_for_the_first(spark):
+def test_chunks_join_to_the_text_and_shift_with_it():
+    for row in documents():
+        assert b"".join(line for chunk in _chunks(row[1]) for line in chunk) == (row[1] or "").encode()
+    body = "\n".join(f"line {i * i}" for i in range(60))
+    found = [tuple(c) for c in _chunks(body)]
+    assert all(len(c) > 1 for c in found[:-1])
+    assert len(set(found) & {tuple(c) for c in _chunks("something else\nin front\nof it\n" + body)}) >= len(found) - 2
+
+
+def _without_repeats(texts, least_words=20):
+    """The same, one document after the other: texts by id to what stays of them."""
+    chunks = {i: _chunks(t) for i, t in texts.items()}
+    places = [(i, n, b"".join(c).rstrip()) for i in sorted(chunks) for n, c in enumerate(chunks[i]) if sum(bool(x.strip()) for x in c) > 1]
+    first, gone = {}, {i: set() for i in texts}
+
+    def near(i, n):
+        return [line.rstrip() for line in chunks[i][n]] if 0 <= n < len(chunks[i]) else []
+
+    def equal(a, b):
+        return len(list(itertools.takewhile(lambda p: p[0] == p[1], zip(a, b, strict=False))))
+
+    for i, n, chunk in places:
+        j, m = first.setdefault(chunk, (i, n))
+        if (j, m) != (i, n):
+            start = sum(len(c) for c in chunks[i][:n])
+            gone[i].update(range(start - equal(near(i, n - 1)[::-1], near(j, m - 1)[::-1]),
+                                 start + len(chunks[i][n]) + equal(near(i, n + 1), near(j, m + 1))))
+    kept = {}
+    for i, text in texts.items():
+        runs = itertools.groupby(enumerate(split_lines((text or "").encode())), lambda x: x[0] in gone[i])
+        parts = [(away, b"".join(line for _, line in run)) for away, run in runs]
+        kept[i] = None if text is None else b"".join(p for away, p in parts if not away or len(p.split()) < least_words).decode()
+    return kept
+
+
+def test_repeated_passages_go_but_for_the_first(spark):
     body = "\n".join(f"line {i * i}" for i in range(40))
-    rows = [*documents(), (300, body, "en", "a", 1), (301, "intro\n" + body + "\noutro", "en", "a", 2), (302, body, "en", "b", 3)]
+    # One long line of eight sentences, inside other text.
+    passage = " ".join(f"Sentence {i} has the words {i * i} and {i * 7}." for i in range(8))
+    rows = [*documents(), (300, body, "en", "a", 1), (301, "intro\n" + body + "\noutro", "en", "a", 2), (302, body, "en", "b", 3),
+            (303, "Some start. " + passage + " An end.", "en", "b", 3), (304, "Another\n" + passage + "\nand more", "en", "b", 3),
+            (305, "Yes. No. Thank you. What follows differs.", "en", "b", 3), (306, "Yes. No. Thank you. It does indeed.", "en", "b", 3),
+            (307, (body + "\n") * 3, "en", "b", 3), (308, "same\n" * 50, "en", "b", 3)]
     docs = spark.createDataFrame(rows, SCHEMA).withColumnRenamed("lang", "_key").withColumnRenamed("source", "_gone")
     result = remove_repeated_chunks(docs)
     assert result.columns == docs.columns
     got = sorted((r.doc_id, r.text) for r in result.collect())
-    seen, want = set(), []
-    for i, text in sorted({(r[0], r[1]) for r in rows}, key=lambda r: r[0]):
-        kept = []
-        for chunk in chunks((text or "").encode()):
-            same = chunk.removesuffix(b"\n")
-            if b"\n" in same and same.strip():
-                if same in seen:
-                    continue
-                seen.add(same)
-            kept.append(chunk)
-        want += [(i, None if text is None else b"".join(kept).decode())] * sum((r[0], r[1]) == (i, text) for r in rows)
-    assert got == want
-    assert len(dict(got)[301]) < len(body) / 2 and dict(got)[300] == body
+    want = _without_repeats({r[0]: r[1] for r in rows})
+    assert got == sorted((r[0], want[r[0]]) for r in rows)
+    got = dict(got)
+    assert got[300] == body and got[301] == "intro\noutro" and got[302] == ""
+    assert passage in got[303] and len(got[304].split()) < 15
+    assert got[306] == "Yes. No. Thank you. It does indeed."
