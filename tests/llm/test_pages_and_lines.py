@@ -96,6 +96,9 @@ def _without_repeats(texts, least_words=20):
     def near(i, n):
         return [line.rstrip() for line in chunks[i][n]] if 0 <= n < len(chunks[i]) else []
 
+    def lines_of(i, numbers):
+        return [line for n in numbers for line in near(i, n)]
+
     def equal(a, b):
         return len(list(itertools.takewhile(lambda p: p[0] == p[1], zip(a, b, strict=False))))
 
@@ -103,8 +106,8 @@ def _without_repeats(texts, least_words=20):
         j, m = first.setdefault(chunk, (i, n))
         if (j, m) != (i, n):
             start = sum(len(c) for c in chunks[i][:n])
-            gone[i].update(range(start - equal(near(i, n - 1)[::-1], near(j, m - 1)[::-1]),
-                                 start + len(chunks[i][n]) + equal(near(i, n + 1), near(j, m + 1))))
+            gone[i].update(range(start - equal(lines_of(i, range(n))[::-1], near(j, m - 1)[::-1]),
+                                 start + len(chunks[i][n]) + equal(lines_of(i, range(n + 1, len(chunks[i]))), near(j, m + 1))))
     kept = {}
     for i, text in texts.items():
         runs = itertools.groupby(enumerate(split_lines((text or "").encode())), lambda x: x[0] in gone[i])
