@@ -207,14 +207,14 @@ def sessionize_events(spark: SparkSession, folder: str) -> DataFrame:
     return sessionize_events_from(read_table(spark, folder, "web_events"))
 
 
-def _typed_events(events: DataFrame, event_type: str) -> DataFrame:
+def typed_events(events: DataFrame, event_type: str) -> DataFrame:
     return (first_arrival(events, ["event_type", "event_ts", "user_id", "product_id"])
             .filter((clean_label("event_type") == event_type) & F.col("event_ts").isNotNull()
                     & F.col("user_id").isNotNull()))
 
 
 def clicks_before_purchase_from(purchases: DataFrame, events: DataFrame) -> DataFrame:
-    clicks = _typed_events(events, "click").select("user_id", "event_id", "event_ts", "product_id")
+    clicks = typed_events(events, "click").select("user_id", "event_id", "event_ts", "product_id")
     orders = purchases.filter(F.col("user_id").isNotNull()).select("order_id", "user_id", "order_ts")
     pairs = interval_join(orders, clicks, "user_id", "order_ts", "event_ts", before=MICROS_PER_HOUR)
     return pairs.select("order_id", "user_id", "event_id", "event_ts", "product_id",
@@ -227,7 +227,7 @@ def clicks_before_purchase(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def last_view_before_purchase_from(purchases: DataFrame, events: DataFrame) -> DataFrame:
-    views = _typed_events(events, "view").select(
+    views = typed_events(events, "view").select(
         "user_id", "event_ts", "event_id", F.col("event_id").alias("view_event_id"),
         F.col("event_ts").alias("view_ts"), F.col("product_id").alias("view_product_id"))
     orders = purchases.filter(F.col("user_id").isNotNull()).select("order_id", "user_id", "order_ts")

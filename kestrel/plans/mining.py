@@ -1,5 +1,6 @@
 """Basket mining and learned models: frequent itemsets, product pairs,
-recommendations, customer segments and a review sentiment classifier."""
+recommendations, customer segments, a review sentiment classifier, product
+demand and where browsing leads."""
 
 from __future__ import annotations
 
@@ -18,9 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.ml.functions import vector_to_array
 
 from kestrel.functions.text import clean_label, norm_lower
-from kestrel.functions.time import days_between
-from kestrel.operators.dedup import first_arrival
+from kestrel.functions.time import MICROS_PER_DAY, days_between
+from kestrel.operators.dedup import first_arrival, unique_lines
 from kestrel.operators.ranking import global_rank
+from kestrel.operators.temporal import HOUR
+from kestrel.plans.clickstream import SESSION_GAP, typed_events
 from kestrel.plans.orders import known_buyer_orders
 from kestrel.session import new_run_dir, shared_dir
 from kestrel.sources.tables import read_table
@@ -260,3 +263,108 @@ def review_rating_classifier(spark: SparkSession, folder: str) -> DataFrame:
     out = new_run_dir(spark, "review_rating_classifier")
     return review_rating_classifier_from(read_table(spark, folder, "product_reviews"),
                                          os.path.join(out, "model"), os.path.join(out, "metrics"))
+
+
+# --- product demand ---------------------------------------------------------------------
+
+FOUR_WEEKS = 28 * MICROS_PER_DAY
+
+
+def product_demand_forecast_from(purchases: DataFrame, lines: DataFrame, cutoff: str = "2025-12-04 00:00:00",
+                                 periods: int = 13, report_path: str | None = None) -> DataFrame:
+    """Units of each product ordered in the four weeks from ``cutoff`` (UTC):
+    the forecast, made from earlier orders alone, and what came.
+
+    Most products sell a few units a month, so their last month says little.
+    The forecast takes the shop's units from a straight line through the last
+    ``periods`` four-week periods and gives each product its share of the
+    units sold in them.  The summed error, and that of repeating each
+    product's last four weeks, go to ``report_path`` as JSON.
+    """
+    shared_dir(purchases.sparkSession)
+    at = F.to_timestamp(F.lit(cutoff + "+00:00"), "yyyy-MM-dd HH:mm:ssXXX")
+    sold = (unique_lines(lines.select("order_id", "line_no", "product_id", "quantity"))
+            .join(purchases.select("order_id", "order_ts"), "order_id")
+            .withColumn("_ago", F.floor((F.unix_micros(at) - 1 - F.unix_micros("order_ts")) / FOUR_WEEKS)))
+    recent = F.when(F.col("_ago").between(0, periods - 1), F.col("quantity"))
+
+    def total(units):
+        return F.coalesce(F.sum(units), F.lit(0))
+
+    products = (sold.groupBy("product_id")
+                .agg(F.max("_ago").alias("_oldest"), total(recent).alias("_units"),
+                     total(recent * (periods - 1 - F.col("_ago"))).alias("_moment"),
+                     total(F.when(F.col("_ago") == 0, F.col("quantity"))).alias("_last"),
+                     total(F.when(F.col("_ago") == -1, F.col("quantity"))).alias("actual_units"))
+                .filter("_oldest >= 0").checkpoint())
+    share = F.greatest("_units", F.lit(0))
+    units, moment, shares = (x or 0 for x in products.agg(F.sum("_units"), F.sum("_moment"), F.sum(share)).first())
+    # Least squares over periods 0, 1, ..., taken one period further.
+    middle, spread = (periods - 1) / 2, periods * (periods ** 2 - 1) / 12
+    level = max(0.0, units / periods + (periods - middle) * (moment - middle * units) / spread)
+    products = products.withColumn("forecast_units", share * F.lit(level / max(shares, 1)))
+    if report_path:
+        (products.agg(F.sum("actual_units").alias("actual_units"), F.sum("forecast_units").alias("forecast_units"),
+                      F.sum(F.abs(F.col("forecast_units") - F.col("actual_units"))).alias("forecast_error"),
+                      F.sum(F.abs(F.col("_last") - F.col("actual_units"))).alias("repeated_demand_error"))
+         .write.mode("errorifexists").json(report_path))
+    return products.select("product_id", "forecast_units", "actual_units")
+
+
+def product_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return product_demand_forecast_from(read_table(spark, folder, "purchases"), read_table(spark, folder, "purchase_lines"),
+                                        report_path=os.path.join(new_run_dir(spark, "product_demand_forecast"), "report"))
+
+
+# --- where browsing leads ---------------------------------------------------------------
+
+def browse_moves(views: DataFrame, gap: int = SESSION_GAP, bucket: int = HOUR) -> DataFrame:
+    """How often users went from one product straight to another, at most
+    ``gap`` microseconds later: came_from, product_id and n.
+
+    The view before is in the same time bucket or, as ``gap`` is no longer
+    than a bucket, the last of the bucket before; no task sorts all views of
+    a user.
+    """
+    view = F.struct("event_ts", "product_id")
+    v = views.withColumn("_b", F.floor(F.unix_micros("event_ts") / bucket))
+    last = (v.groupBy("user_id", (F.col("_b") + 1).alias("_b"))
+            .agg(F.max_by(view, F.struct("event_ts", "event_id")).alias("_carried")))
+    w = Window.partitionBy("user_id", "_b").orderBy("event_ts", "event_id")
+    before = F.coalesce("_lag", "_carried")
+    return (v.withColumn("_lag", F.lag(view).over(w)).join(last, ["user_id", "_b"], "left")
+            .withColumn("_before", before)
+            .filter((F.col("_before.product_id") != F.col("product_id"))
+                    & (F.unix_micros("event_ts") - F.unix_micros("_before.event_ts") <= gap))
+            .groupBy(F.col("_before.product_id").alias("came_from"), "product_id").agg(F.count(F.lit(1)).alias("n")))
+
+
+def product_browse_rank_from(events: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+    """PageRank of products over the moves between product views.
+
+    Products that nobody moves on from pass their score to all.  Steps repeat
+    until no score changes by more than ``tolerance`` of itself; each is
+    checkpointed, and only sums come to the driver.
+    """
+    shared_dir(events.sparkSession)
+    views = (typed_events(events, "view").filter(F.col("product_id").isNotNull())
+             .select("event_id", "event_ts", "user_id", "product_id").checkpoint())
+    moves = browse_moves(views).checkpoint()
+    leaving = moves.groupBy("came_from").agg(F.sum("n").alias("_all"))
+    links = moves.join(leaving, "came_from").select("came_from", "product_id", (F.col("n") / F.col("_all")).alias("_share")).checkpoint()
+    ranks = views.groupBy("product_id").agg(F.count(F.lit(1)).alias("n_views")).checkpoint()
+    n = max(ranks.count(), 1)
+    ranks, change = ranks.withColumn("score", F.lit(1 / n)), 1.0
+    while change > tolerance:
+        passed = (links.join(ranks.select(F.col("product_id").alias("came_from"), "score"), "came_from")
+                  .groupBy("product_id").agg(F.sum(F.col("score") * F.col("_share")).alias("_in")))
+        step = ranks.join(passed, "product_id", "left").withColumn("_in", F.coalesce("_in", F.lit(0.0))).checkpoint()
+        kept_back = 1 - (step.agg(F.sum("_in")).first()[0] or 0.0)
+        score = (1 - damping) / n + damping * (F.col("_in") + kept_back / n)
+        change = step.agg(F.max(F.abs(score - F.col("score")) / score)).first()[0] or 0.0
+        ranks = step.select("product_id", "n_views", score.alias("score"))
+    return ranks
+
+
+def product_browse_rank(spark: SparkSession, folder: str) -> DataFrame:
+    return product_browse_rank_from(read_table(spark, folder, "web_events"))
