@@ -119,7 +119,7 @@ def _unseen(recs: DataFrame, seen: DataFrame) -> DataFrame:
 
 
 def product_recommendations_from(purchases: DataFrame, lines: DataFrame, events: DataFrame,
-                                 k: int = 10, rank: int = 16, seed: int = 7, margin: int = 20) -> DataFrame:
+                                 k: int = 10, rank: int = 2, alpha: float = 0.1, seed: int = 7, margin: int = 20) -> DataFrame:
     """Top-k products per known customer from implicit-feedback ALS, leaving
     out products the customer already bought.
 
@@ -128,6 +128,9 @@ def product_recommendations_from(purchases: DataFrame, lines: DataFrame, events:
     largest number of products any such customer bought, which always leaves
     ``k`` unseen products when the catalogue has them, so the result is the
     exact top-k of unseen products for everyone.
+
+    ``rank`` and ``alpha`` suit a shop whose customers mostly buy what is
+    popular; more factors pay where tastes differ.
     """
     shared_dir(purchases.sparkSession)
     data = interactions(purchases, lines, events)
@@ -138,7 +141,7 @@ def product_recommendations_from(purchases: DataFrame, lines: DataFrame, events:
         .select("product_id", (F.col("_i") - 1).cast("int").alias("_i"))
     indexed = data.join(users, "user_id").join(items, "product_id").select("_u", "_i", "strength")
     als = ALS(userCol="_u", itemCol="_i", ratingCol="strength", implicitPrefs=True,
-              rank=rank, maxIter=8, regParam=0.05, alpha=10.0, seed=seed,
+              rank=rank, maxIter=8, regParam=0.05, alpha=alpha, seed=seed,
               coldStartStrategy="drop", nonnegative=True)
     model = als.fit(indexed)
     seen = (lines.select("order_id", "product_id")
