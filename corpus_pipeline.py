@@ -27,7 +27,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without passages of lines that an earlier one has."""
+    """All documents, without passages that occur earlier."""
     return remove_repeated_chunks(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 

@@ -2,11 +2,12 @@
 
 import hashlib
 import itertools
+import random
 
-from made_up_corpus import SCHEMA, documents
+from made_up_corpus import SCHEMA, documents, prose
 
 from kestrel.llm import warc_archive
-from kestrel.llm.line_dedup import chunk_bounds, line_hashes, remove_repeated_chunks, split_lines
+from kestrel.llm.line_dedup import chunk_bounds, chunk_hashes, line_cuts, remove_repeated_chunks
 from kestrel.llm.url_filter import UrlRule, filter_urls
 from kestrel.llm.warc_archive import find_captures, read_archives, write_archives
 from kestrel.session import new_run_dir
@@ -73,46 +74,39 @@ def test_archive_of_no_pages(spark):
     assert read_archives(write_archives(none, folder), folder).count() == 0
 
 
-def _chunks(text):
-    lines = split_lines((text or "").encode())
-    return [lines[a:b] for a, b in chunk_bounds(line_hashes(lines))]
+def _lines(text):
+    data = (text or "").encode()
+    return [data[a:b] for a, b in itertools.pairwise(line_cuts(data).tolist())]
 
 
-def test_chunks_join_to_the_text_and_shift_with_it():
+def _hashes(text):
+    data = text.encode()
+    cuts = line_cuts(data)
+    return [tuple(h) for h in chunk_hashes(data, cuts, *chunk_bounds(data, cuts, 20)).tolist()]
+
+
+def test_lines_join_to_the_text_and_chunks_shift_with_it():
     for row in documents():
-        assert b"".join(line for chunk in _chunks(row[1]) for line in chunk) == (row[1] or "").encode()
+        assert b"".join(_lines(row[1])) == (row[1] or "").encode()
     body = "\n".join(f"line {i * i}" for i in range(60))
-    found = [tuple(c) for c in _chunks(body)]
-    assert all(len(c) > 1 for c in found[:-1])
-    assert len(set(found) & {tuple(c) for c in _chunks("something else\nin front\nof it\n" + body)}) >= len(found) - 2
+    found = _hashes(body)
+    assert len(found) == len(set(found)) == 51
+    assert set(found) <= set(_hashes("something else\nin front\nof it\n" + body + "\nand after"))
 
 
 def _without_repeats(texts, least_words=20):
-    """The same, one document after the other: texts by id to what stays of them."""
-    chunks = {i: _chunks(t) for i, t in texts.items()}
-    places = [(i, n, b"".join(c).rstrip()) for i in sorted(chunks) for n, c in enumerate(chunks[i]) if sum(bool(x.strip()) for x in c) > 1]
-    first, gone = {}, {i: set() for i in texts}
-
-    def near(i, n):
-        return [line.rstrip() for line in chunks[i][n]] if 0 <= n < len(chunks[i]) else []
-
-    def lines_of(i, numbers):
-        return [line for n in numbers for line in near(i, n)]
-
-    def equal(a, b):
-        return len(list(itertools.takewhile(lambda p: p[0] == p[1], zip(a, b, strict=False))))
-
-    for i, n, chunk in places:
-        j, m = first.setdefault(chunk, (i, n))
-        if (j, m) != (i, n):
-            start = sum(len(c) for c in chunks[i][:n])
-            gone[i].update(range(start - equal(lines_of(i, range(n))[::-1], near(j, m - 1)[::-1]),
-                                 start + len(chunks[i][n]) + equal(lines_of(i, range(n + 1, len(chunks[i]))), near(j, m + 1))))
-    kept = {}
-    for i, text in texts.items():
-        runs = itertools.groupby(enumerate(split_lines((text or "").encode())), lambda x: x[0] in gone[i])
-        parts = [(away, b"".join(line for _, line in run)) for away, run in runs]
-        kept[i] = None if text is None else b"".join(p for away, p in parts if not away or len(p.split()) < least_words).decode()
+    """The same, by comparing all runs of lines: texts by id to what stays of them."""
+    seen, kept = set(), {}
+    for i in sorted(texts):
+        lines = _lines(texts[i])
+        plain, gone = [line.rstrip() for line in lines], set()
+        words = [0, *itertools.accumulate(len(line.split()) for line in lines)]
+        for a, b in itertools.combinations(range(len(lines) + 1), 2):
+            if words[b] - words[a] >= least_words:
+                run = tuple(plain[a:b])
+                gone.update(range(a, b) if run in seen else ())
+                seen.add(run)
+        kept[i] = None if texts[i] is None else b"".join(line for n, line in enumerate(lines) if n not in gone).decode()
     return kept
 
 
@@ -134,3 +128,17 @@ def test_repeated_passages_go_but_for_the_first(spark):
     assert got[300] == body and got[301] == "intro\noutro" and got[302] == ""
     assert passage in got[303] and len(got[304].split()) < 15
     assert got[306] == "Yes. No. Thank you. It does indeed."
+
+
+def test_short_passages_inside_different_texts_go(spark):
+    # Made-up passages of 54 to 60 words in 1 to 6 sentences, each inside two texts that share nothing else.
+    rng = random.Random(1)
+    rows, passages = [], []
+    for i in range(60):
+        n = i % 6 + 1
+        passages.append(" ".join(prose(rng, 60 // n).replace("\n", " ") + f" {i}." for _ in range(n)))
+        rows += [(k, f"{prose(rng, 30)} {k}. {passages[i]} {prose(rng, 30)} {k}.") for k in (i, 100 + i)]
+    got = dict(remove_repeated_chunks(spark.createDataFrame(rows, "doc_id bigint, text string")).collect())
+    for i, passage in enumerate(passages):
+        assert got[i] == dict(rows)[i]
+        assert got[100 + i] == dict(rows)[100 + i].replace(passage + " ", "")
