@@ -43,12 +43,12 @@ def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^file:/+", "/", uri).replace("s3a://", "s3://", 1))
 
 
-def write_record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
+def write_record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
     """A compressed WARC record.  A revisit keeps the HTTP header, with the
     payload's length, but not the payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     body = http + (payload if refers_to is None else b"")
-    head = [("WARC-Type", "response" if refers_to is None else "revisit"), ("WARC-Record-ID", f"<urn:page:{page_id}>"),
+    head = [("WARC-Type", "response" if refers_to is None else "revisit"), ("WARC-Record-ID", f"<urn:uuid:{uuid.uuid4()}>" if page_id is None else f"<urn:page:{page_id}>"),
             ("WARC-Date", date), ("WARC-Payload-Digest", f"sha1:{base64.b32encode(bytes.fromhex(digest)).decode()}"),
             ("Content-Type", "application/http; msgtype=response"), ("Content-Length", len(body))]
     if url is not None:
@@ -68,7 +68,8 @@ def read_record(record: bytes) -> dict:
     http, _, payload = rest[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
 
     def page(name):
-        return int(fields[name].rpartition(":")[2].rstrip(">")) if name in fields else None
+        found = re.fullmatch(r"<urn:page:(-?\d+)>", fields.get(name, ""))
+        return int(found[1]) if found else None
 
     out = {"page_id": page("WARC-Record-ID"), "record_type": fields["WARC-Type"], "refers_to": page("WARC-Refers-To")}
     if fields["WARC-Type"] == "revisit":
@@ -92,7 +93,8 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     count.
 
     Null payloads are empty.  A null URL has an empty key.  Rows that repeat
-    an id are all written; an id without a number is not supported.
+    an id are all written.  A page without an id has a record id of its own
+    and is read back without one.
     """
     date = date or dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col(html_col), F.lit("")).cast("binary")
@@ -103,7 +105,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     kept = (digests.filter(F.col("n") >= least_bytes).groupBy("digest")
             .agg(F.max("page_id").alias("refers_to"), F.count("*").alias("_n")).filter("_n > 1").drop("_n"))
     # A note with the id to refer to is sorted before its page, so that payloads are moved only once.
-    notes = (digests.join(kept, "digest").filter("page_id <> refers_to").distinct()
+    notes = (digests.join(kept, "digest").filter("not page_id <=> refers_to").distinct()
              .select("key", "page_id", "digest", "refers_to", F.lit(None).cast("string").alias("url"), F.lit(None).cast("binary").alias("payload")))
     ordered = (rows.unionByName(notes).repartitionByRange("key", "page_id")
                .sortWithinPartitions("key", "page_id", F.col("payload").isNotNull()))

@@ -50,6 +50,7 @@ def test_archives_round_trip_and_point_lookups(spark, monkeypatch):
     big, small = "ä" * 600, "same"
     pages = [(i, f"http://h{i % 5}.example.org/{i % 7}", t) for i, t in enumerate([big, small, big, None, "", "z" * 1000, big, small] * 6)]
     pages += [(900, None, "no url"), (901, "http://h1.example.org/1", "a\r\n\r\nb"), (902, "http://ü.org/\r\nX: y", "x")]
+    pages.insert(0, (None, "http://h1.example.org/1", big))
     df = spark.createDataFrame(pages, "page_id bigint, url string, html string")
     folder = new_run_dir(spark, "archive-test")
     catalogue = write_archives(df, folder)
