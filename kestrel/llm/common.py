@@ -6,7 +6,7 @@ import posixpath
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.session import new_run_dir
@@ -56,6 +56,12 @@ def map_texts(docs: DataFrame, id_col: str, text_col: str,
             .mapInArrow(run, schema))
 
 
+def document_key(id_col: str, text_col: str) -> Column:
+    """Tells documents apart by id and text.  It is never null, so documents
+    without an id can be joined by it, too."""
+    return F.struct(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("hash"))
+
+
 def unused(df: DataFrame, name: str) -> str:
     """``name``, with underscores before it until no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.text import tokens
-from kestrel.llm.common import stored
+from kestrel.llm.common import document_key, stored, unused
 from kestrel.sources.tables import read_table
 
 BLOCKS = 8  # of 8 bits each
@@ -95,8 +95,10 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_i
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the documents that hold an item of the benchmark."""
-    found = find_benchmark_items(docs, items, id_col, text_col).select(F.col(id_col).alias("_found")).distinct()
-    return docs.join(found, docs[id_col] == found["_found"], "left_anti")
+    own = unused(docs, "_document")
+    keyed = docs.withColumn(own, document_key(id_col, text_col))
+    found = find_benchmark_items(keyed, items, own, text_col).select(F.col(own).alias("_found")).distinct()
+    return keyed.join(found, F.col(own) == F.col("_found"), "left_anti").drop(own)
 
 
 def document_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:

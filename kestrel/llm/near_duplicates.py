@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.common import map_texts, stored
+from kestrel.llm.common import document_key, map_texts, stored, unused
 from kestrel.llm.components import connected_components, merge_labels
 from kestrel.sources.tables import read_table
 
@@ -177,10 +177,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        words: int = 4, distance: int = 4) -> DataFrame:
-    """``docs`` with only the document of the least id of each group of near duplicates."""
-    groups = near_duplicates(docs.select(id_col, text_col), id_col, text_col, words, distance)
+    """``docs`` with only the document of the least id of each group of near duplicates.
+
+    Rows that repeat an id and text are one document; different texts under
+    one id, or without an id, are several.
+    """
+    own = unused(docs, "_document")
+    keyed = docs.withColumn(own, document_key(id_col, text_col))
+    groups = near_duplicates(keyed.select(own, text_col), own, text_col, words, distance)
     first = groups.select(F.col("component_id").alias("_first")).distinct()
-    return docs.join(first, docs[id_col] == first["_first"], "left_semi").dropDuplicates([id_col])
+    return keyed.join(first, F.col(own) == F.col("_first"), "left_semi").dropDuplicates([own]).drop(own)
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

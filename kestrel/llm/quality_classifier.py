@@ -70,7 +70,7 @@ def latent_space(x: np.ndarray, dims: int, seed: int = 0) -> np.ndarray:
 
 def score_quality(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   label_col: str = "quality", max_labelled: int = 4000, dims: int = 48,
-                  neighbours: int = 15) -> DataFrame:
+                  neighbours: int = 15, key_col: str | None = None) -> DataFrame:
     """Score every document from 0 to 1; higher means that label 1 is likelier.
 
     ``labelled`` holds ids of ``docs`` with a label of 0 or 1; of these, at
@@ -84,7 +84,7 @@ def score_quality(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id",
     document when no label can be learned from.  Null labels and ids are not
     learned from.  Repeated rows score alike.  Only the named columns are read.
 
-    Returns ``id_col`` and score.
+    Returns ``id_col`` and score; ``key_col`` instead of the id if it is given.
     """
     spark = docs.sparkSession
     chosen = (labelled.filter(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
@@ -112,7 +112,7 @@ def score_quality(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id",
             scores[at:at + 512] = (weight * labels[best]).sum(axis=1) / np.maximum(weight.sum(axis=1), 1e-12)
         return [np.clip(scores, 0, 1)]
 
-    return map_texts(docs, id_col, text_col, compute, [("score", "double", pa.float64())])
+    return map_texts(docs, key_col or id_col, text_col, compute, [("score", "double", pa.float64())])
 
 
 def held_out(id_col: str) -> Column:
