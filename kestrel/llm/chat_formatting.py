@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 MARKS = {"user": ("[INST] ", " [/INST]"), "system": ("[SYS] ", " [/SYS]"), "assistant": (" ", "</s>")}
 OTHER = ("[TURN] ", "[TEXT] ", " [/TURN]")
 CONTROL = r"(?:/?(?:INST|SYS|TURN|TEXT)\]|/?s>)"
-TURN_END = r"(?<=\[/INST\]|\[/SYS\]|\[/TURN\]|</s>)"
+TURN_END = r"(?<=[\]>])(?<=\[/INST\]|\[/SYS\]|\[/TURN\]|</s>)"
 TURN = "struct<role: string, text: string>"
 
 
