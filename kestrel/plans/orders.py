@@ -379,9 +379,10 @@ def write_date_partitions(df: DataFrame, path: str, date_col: str) -> None:
      .partitionBy(date_col).parquet(path))
 
 
-def daily_store_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def daily_store_revenue(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Write the daily revenue to the table below ``root`` and return it."""
     result = daily_store_revenue_from(*_read(spark, folder, "purchases", "purchase_lines", "stores"))
-    path = os.path.join(new_run_dir(spark, "daily_store_revenue"), "table")
+    path = os.path.join(root or new_run_dir(spark, "daily_store_revenue"), "table")
     write_date_partitions(result, path, "order_date")
     return spark.read.parquet(path).select("store_id", "order_date", "currency", "n_orders", "revenue")
 
