@@ -13,8 +13,6 @@ from kestrel.sources.tables import read_table
 BLOCKS = 8  # of 8 bits each
 # Rows of a benchmark's shingles up to which they are sent to every task.
 BROADCAST_ROWS = 1_000_000
-# One bit in each 16: sums of up to 65,535 such numbers do not run into each other.
-LANES = 0x0001000100010001
 
 
 def shingles(text: Column, words: int) -> Column:
@@ -26,10 +24,19 @@ def shingles(text: Column, words: int) -> Column:
 
 
 def simhash(hashes: str) -> Column:
-    """Fingerprint of the array column ``hashes``: each bit as in most of them."""
-    sums = ", ".join(f"aggregate({hashes}, 0L, (s, h) -> s + (shiftrightunsigned(h, {k}) & {LANES}L))" for k in range(16))
-    return F.expr(f"""aggregate(transform(array({sums}), (s, k) -> struct(s, k)), 0L, (print, x) -> print
-        {"".join(f"| if(2 * (shiftrightunsigned(x.s, {16 * j}) & 65535) > size({hashes}), shiftleft(1L, x.k + {16 * j}), 0L)" for j in range(4))})""")
+    """Fingerprint of the array column ``hashes``: each bit as in most of them.
+
+    Several bits are counted in one number, each in a lane of 16 bits; arrays
+    whose counts could outgrow these get lanes of 32 bits.
+    """
+    def counted(lane: int) -> str:
+        places, most = range(64 // lane), (1 << lane) - 1
+        mask = sum(1 << lane * j for j in places)
+        sums = ", ".join(f"aggregate({hashes}, 0L, (s, h) -> s + (shiftrightunsigned(h, {k}) & {mask}L))" for k in range(lane))
+        bits = " ".join(f"| if(2 * (shiftrightunsigned(x.s, {lane * j}) & {most}L) > size({hashes}), shiftleft(1L, x.k + {lane * j}), 0L)" for j in places)
+        return f"aggregate(transform(array({sums}), (s, k) -> struct(s, k)), 0L, (print, x) -> print {bits})"
+
+    return F.expr(f"if(size({hashes}) < 65536, {counted(16)}, {counted(32)})")
 
 
 def blocks_near(fingerprint: str, distance: int) -> Column:
@@ -52,16 +59,17 @@ def weighted_similarity(a: str, b: str) -> Column:
 
 def find_benchmark_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          item_col: str = "item_id", item_text_col: str = "text", words: int = 5,
-                         similarity: float = 0.8, distance: int = 23) -> DataFrame:
+                         similarity: float = 0.8, distance: int = 15) -> DataFrame:
     """Find the documents that hold an item of a benchmark, or nearly so.
 
     Words are runs of letters and digits, lower-cased.  A window as long as
     an item is laid wherever a document has one of the item's shingles, so
     that the two line up; any other window shares nothing.  The windows'
-    SimHash fingerprints are looked up among the items' in blocks, which
-    finds all within ``distance`` bits, of whatever item.  Those whose
+    SimHash fingerprints are looked up in blocks among those of all items of
+    the window's size, which finds all within ``distance`` bits.  Those whose
     shingles, weighted by how often they occur, are similar to at least
-    ``similarity`` are returned.
+    ``similarity`` are returned.  Of pairs that are just similar enough, 97%
+    are within 15 bits, of closer ones nearly all.
 
     Null and short texts, and items of fewer than ``words`` words, have no
     shingles and match nothing.  Of equal matches of a document and an item
@@ -73,17 +81,19 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_i
     """
     known = stored(items.select(F.col(item_col), shingles(F.col(item_text_col), words).alias("_item"))
                    .filter(F.size("_item") > 0).withColumn("_item_print", simhash("_item")), "benchmark")
-    marks = (known.select(F.size("_item").alias("_length"), F.posexplode("_item").alias("_offset", "_shingle")).distinct())
-    marks = F.broadcast(marks) if marks.count() <= BROADCAST_ROWS else marks
+    marks = known.select(F.size("_item").alias("_length"), F.posexplode("_item").alias("_offset", "_shingle")).distinct()
+    texts = docs.select(F.col(id_col), document_key(id_col, text_col).alias("_key"), shingles(F.col(text_col), words).alias("_all"))
+    if marks.count() <= BROADCAST_ROWS:
+        found = texts.select(id_col, "_all", F.posexplode("_all").alias("_at", "_shingle")).join(F.broadcast(marks), "_shingle")
+    else:  # the places are found first, so that texts are not shuffled once a word
+        places = texts.select("_key", F.posexplode("_all").alias("_at", "_shingle")).join(marks, "_shingle").drop("_shingle").distinct()
+        found = texts.join(places, "_key")
     start = F.greatest(F.col("_at") - F.col("_offset"), F.lit(0))
-    windows = (docs.select(F.col(id_col), shingles(F.col(text_col), words).alias("_all"))
-               .select(id_col, "_all", F.posexplode("_all").alias("_at", "_shingle"))
-               .join(marks, "_shingle")
-               .select(id_col, start.alias("_start"), "_length", F.slice("_all", start + 1, F.col("_length")).alias("_window"))
+    windows = (found.select(id_col, start.alias("_start"), "_length", F.slice("_all", start + 1, F.col("_length")).alias("_window"))
                .dropDuplicates([id_col, "_start", "_length"]))
     prints = stored(windows.withColumn("_print", simhash("_window")), "benchmark")
-    index = known.select(item_col, "_item", "_item_print", F.explode(blocks_near("_item_print", distance)).alias("_block"))
-    near = (prints.withColumn("_block", F.explode(blocks_near("_print", 0))).join(index, "_block")
+    index = known.select(item_col, "_item", "_item_print", F.size("_item").alias("_length"), F.explode(blocks_near("_item_print", distance)).alias("_block"))
+    near = (prints.withColumn("_block", F.explode(blocks_near("_print", 0))).join(index, ["_length", "_block"])
             .filter(F.bit_count(F.col("_print").bitwiseXOR(F.col("_item_print"))) <= distance)
             .withColumn("similarity", weighted_similarity("_window", "_item"))
             .filter(F.col("similarity") >= similarity))

@@ -124,7 +124,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     also holds up to about ``GROUP`` documents kept aside, so that the last
     fraction can be made up from small documents.
 
-    Draws are hashes of ids, so reruns agree.  A null or empty text has size
+    Draws are hashes of ids and texts, so reruns agree.  A null or empty text has size
     0 and is not taken.  Null is a source of its own.  Repeated rows are
     separate documents.  An empty table gives an empty result.  Only the id,
     text and source columns are read.
@@ -132,14 +132,18 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     Returns ``id_col``, source, size, source_size, target, copies and taken.
     """
     sized = stored(docs.select(F.col(id_col), F.col(source_col).alias("source"),
-                               F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"))
+                               F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"),
+                               F.xxhash64(F.col(id_col), F.col(text_col), F.lit(share)).alias("_key"))
                    .withColumn("_row", F.monotonically_increasing_id()), "mix_sources")
+    # Rows with equal ids and texts are told apart by row, so that they are dealt out over all groups.
+    equal = stored(sized.groupBy(F.col("_key").alias("_equal")).agg(F.count("*").alias("_times")).filter("_times > 1"), "mix_sources")
+    sized = (sized.join(equal, F.col("_key") == F.col("_equal"), "left")
+             .withColumn("_key", F.when(F.col("_equal").isNull(), F.col("_key")).otherwise(F.xxhash64("_key", "_row"))).drop("_equal", "_times"))
     per_source = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("_n"))
     targets = (source_targets(per_source.drop("_n"), weights, share).withColumnRenamed("source", "_source")
                .join(per_source.select(F.col("source").alias("_of"), "_n"), F.col("_source").eqNullSafe(F.col("_of"))).drop("_of"))
     expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     planned = stored(sized.join(targets, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-                     .withColumn("_key", F.xxhash64(F.col(id_col), F.lit(share)))
                      .withColumn("_whole", F.when(F.col("size") > 0, F.floor(expected)).otherwise(0).cast("int"))
                      .withColumn("_part", F.when(F.col("size") > 0, expected - F.floor(expected)).otherwise(0.0)), "mix_sources")
 

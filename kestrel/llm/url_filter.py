@@ -3,6 +3,7 @@ URL runs only the rules filed under its own words."""
 
 from __future__ import annotations
 
+import functools
 import re
 from collections import defaultdict
 from collections.abc import Sequence
@@ -76,6 +77,12 @@ def token_counts(sites: DataFrame, col: str, tokens: Sequence[str]) -> dict[str,
     return dict.fromkeys(tokens, 0) | {r["token"]: r["count"] for r in found}
 
 
+@functools.cache
+def _compiled(pattern: str) -> re.Pattern:
+    """Compiled when a URL first needs it, then kept by the worker."""
+    return re.compile(pattern)
+
+
 def filter_urls(pages: DataFrame, rules: Sequence[UrlRule] = (*SITES, *HOST_WORDS),
                 id_col: str = "page_id", url_col: str = "url", default: str = "allow") -> DataFrame:
     """Allow or block every URL.
@@ -107,11 +114,10 @@ def filter_urls(pages: DataFrame, rules: Sequence[UrlRule] = (*SITES, *HOST_WORD
 
     @F.pandas_udf("name string, verdict string, site boolean")
     def judge(values: pd.Series) -> pd.DataFrame:
-        search = {rule[0]: re.compile(rule[4]).search for found in index.values() for rule in found}
         out = []
         for value in values:
             tried = [r for t in {None, *re.findall(TOKEN, value.lower())} for r in index.get(t, ())]
-            fits = min((r for r in tried if search[r[0]](value)), default=(None, None, default, False))
+            fits = min((r for r in tried if _compiled(r[4]).search(value)), default=(None, None, default, False))
             out.append(fits[1:4])
         return pd.DataFrame(out, columns=["name", "verdict", "site"])
 

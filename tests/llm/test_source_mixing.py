@@ -50,3 +50,22 @@ def test_odd_rows(spark):
     assert all(r.taken == 0 for r in got if r.size == 0)
     assert mix_sources(spark.createDataFrame([], SCHEMA)).count() == 0
     assert [r.taken for r in mix_sources(spark.createDataFrame([(1, None, None, None, 0)], SCHEMA)).collect()] == [0]
+
+
+def test_rows_that_share_an_id_are_dealt_out(spark, monkeypatch):
+    """Made-up rows without an id, many of them equal, in several groups."""
+    monkeypatch.setattr(source_mixing, "GROUP", 16)
+    largest = []
+    round_up = source_mixing._round
+
+    def watched(docs, by, order):
+        largest.append(docs.groupBy(*by).count().agg({"count": "max"}).first()[0])
+        return round_up(docs, by, order)
+
+    monkeypatch.setattr(source_mixing, "_round", watched)
+    rows = [(None, "same words here" if i % 2 else "w " * (i % 50), None, "ab"[i % 3 == 0], 0) for i in range(1200)]
+    got = mix_sources(spark.createDataFrame(rows, SCHEMA)).collect()
+    for source in "ab":
+        own = [r for r in got if r.source == source]
+        assert sum(r.taken for r in own) == pytest.approx(own[0].target, rel=0.01)
+    assert max(largest) < 80
