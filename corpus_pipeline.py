@@ -9,7 +9,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.common import document_key
+from kestrel.llm.common import document_key, unused
 from kestrel.llm.decontamination import drop_contaminated
 from kestrel.llm.line_dedup import remove_repeated_chunks
 from kestrel.llm.near_duplicates import keep_one_per_group
@@ -22,10 +22,10 @@ from kestrel.sources.tables import read_table
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts, by a score of 0.3 or more."""
     labels = read_table(spark, sf_dir, "labels").filter(~held_out("doc_id"))
-    keyed = docs.withColumn("_document", document_key("doc_id", "text"))
-    good = (score_quality(keyed, labels, key_col="_document").filter(F.col("score") >= 0.3)
-            .select(F.col("_document").alias("_good")).distinct())
-    return keyed.join(good, F.col("_document") == F.col("_good"), "left_semi").drop("_document")
+    own = unused(docs, "_document")
+    keyed = docs.withColumn(own, document_key("doc_id", "text"))
+    good = score_quality(keyed, labels, key_col=own).filter(F.col("score") >= 0.3).select(F.col(own).alias("_good")).distinct()
+    return keyed.join(good, F.col(own) == F.col("_good"), "left_semi").drop(own)
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,11 +44,14 @@ def remove_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the mix takes, with their number of copies."""
-    keyed = docs.withColumn("_document", document_key("doc_id", "text"))
-    taken = (mix_sources(keyed, "_document").filter("copies > 0").select(F.col("_document").alias("_taken"), "copies", "taken")
-             .dropDuplicates(["_taken"]))
-    return keyed.drop("copies", "taken").join(taken, F.col("_document") == F.col("_taken")).drop("_document", "_taken")
+    """The documents that the mix takes, with their number of copies and words
+    taken; columns of these names that the documents have already stay apart."""
+    own, mixed = unused(docs, "_document"), unused(docs, "_mixed")
+    keyed = docs.withColumn(own, document_key("doc_id", "text"))
+    taken = (mix_sources(keyed, own).filter("copies > 0")
+             .select(F.col(own).alias(mixed), F.col("copies").alias(unused(docs, "copies")), F.col("taken").alias(unused(docs, "taken")))
+             .dropDuplicates([mixed]))
+    return keyed.join(taken, F.col(own) == F.col(mixed)).drop(own, mixed)
 
 
 STAGES = [
