@@ -24,6 +24,8 @@ COMMON_WORDS = {
 SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\v\f\r"
 MIN_WORDS = 50
+# Words from which a text must hold common ones; shorter ones may lack them by chance.
+MIN_WORDS_FOR_COMMON = 300
 
 
 def _byte_classes() -> np.ndarray:
@@ -93,7 +95,7 @@ def js_distance(p: Column, q: Column) -> Column:
 
 def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   lang_col: str = "lang", common: Mapping[str, Sequence[str]] = COMMON_WORDS,
-                  max_char_distance: float = 0.17, max_word_distance: float = 0.5) -> DataFrame:
+                  max_char_distance: float = 0.17, max_word_distance: float = 0.95) -> DataFrame:
     """Judge every document by counts and by its distance from usual text.
 
     Words are runs of characters other than ASCII white space.  A document
@@ -101,8 +103,11 @@ def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     its words in repeated three-word runs.  The others are held against one
     reference per language of ``common``, taken from all documents of that
     language that pass the base rules: the median share of each character
-    class, and the language's common words among all words.  A document is kept if some
-    language is within both Jensen-Shannon distances.
+    class, and the language's common words among all words.  A document is
+    kept if some language is within both Jensen-Shannon distances.  That of
+    the words is limited to ``max_word_distance`` times the distance of a text
+    without any common word, and counts for texts of ``MIN_WORDS_FOR_COMMON``
+    words or more.
 
     Null and empty texts count as no words, and fail.  Repeated rows are
     judged alike, each on its own.  If no document has a known language,
@@ -136,18 +141,23 @@ def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     def numbers(values):
         return F.array(*[F.lit(float(v)) for v in values])
 
-    near = [F.struct(
-        F.greatest(js_distance(F.col("_chars"), numbers(r["chars"])) / max_char_distance,
-                   js_distance(F.col("_common")[k], numbers(r[f"w{k}"])) / max_word_distance).alias("worst"),
-        js_distance(F.col("_chars"), numbers(r["chars"])).alias("char_distance"),
-        js_distance(F.col("_common")[k], numbers(r[f"w{k}"])).alias("word_distance"))
-        for r in sums for k in [languages.index(r["lang"])]]
-    none = F.struct(F.lit(0.0).alias("worst"), F.lit(None).cast("double").alias("char_distance"),
+    def distances(k, chars, words):
+        """How far a document is from one language: first if too far, for any
+        reason, then by which of both distances takes up more of its limit."""
+        without = js_distance(numbers([0] * (len(words) - 1) + [1]), numbers(words))
+        by_chars, by_words = js_distance(F.col("_chars"), numbers(chars)), js_distance(F.col("_common")[k], numbers(words))
+        # A reference that has no common words itself says nothing about them.
+        char_share, word_share = by_chars / max_char_distance, F.when(without > 0, by_words / (max_word_distance * without)).otherwise(0.0)
+        far = (char_share > 1) | ((word_share > 1) & (F.col("n_words") >= MIN_WORDS_FOR_COMMON))
+        return F.struct(far.alias("far"), F.greatest(char_share, word_share).alias("worst"), by_chars.alias("char_distance"), by_words.alias("word_distance"))
+
+    near = [distances(languages.index(r["lang"]), r["chars"], r[f"w{languages.index(r['lang'])}"]) for r in sums]
+    none = F.struct(F.lit(False).alias("far"), F.lit(None).cast("double").alias("char_distance"),
                     F.lit(None).cast("double").alias("word_distance"))
     return (measured.withColumn("_near", F.array_min(F.array(*near)) if near else none)
             .select(F.col("_key.id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines",
                     "n_repeat_words", "base_failed", "_near.char_distance", "_near.word_distance",
-                    (~F.col("base_failed") & (F.col("_near.worst") <= 1)).alias("kept")))
+                    (~F.col("base_failed") & ~F.col("_near.far")).alias("kept")))
 
 
 def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:

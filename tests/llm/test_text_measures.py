@@ -48,6 +48,19 @@ def test_quality_rules_tell_usual_text_from_symbols(spark):
     assert [i for i, kept in got.items() if not kept] == [30, 31, 32, 33]
 
 
+def test_quality_rules_reject_long_lists_of_rare_words(spark):
+    """Made-up texts with ordinary letters and punctuation; some lack all common words."""
+    rng = random.Random(5)
+
+    def text(words, n):
+        return " ".join(w.capitalize() if i % 12 == 0 else w + "." * (i % 12 == 11) for i, w in enumerate(rng.choice(words) for _ in range(n)))
+
+    usual = ["the", "of", "and", "to", "in"] * 4 + WORDS
+    rows = [(i, text(usual, 400), "en", "a", 0) for i in range(30)] + [(100, text(WORDS, 400), "en", "a", 0), (101, text(WORDS, 100), "en", "a", 0)]
+    got = {r.doc_id: r.kept for r in quality_rules(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert [i for i, kept in got.items() if not kept] == [100]
+
+
 def test_classifier_ranks_held_out_documents(spark, sf01):
     scores = {r.doc_id: r for r in score_documents(spark, sf01).collect()}
     labels = {r.doc_id: r.quality for r in spark.read.parquet(os.path.join(sf01, "labels.parquet")).collect()}
