@@ -31,6 +31,8 @@ COVER = (0, 1, 3, 13, 32, 36, 43, 52)
 # Bytes of text that are handled at once, and that a bucket or partition has.
 BLOCK_BYTES = 1 << 20
 PART_BYTES = 16 << 20
+# Stands for a null id while texts are packed.
+NO_ID = -(1 << 63)
 
 _BASE = 0x9E3779B97F4A7C15
 _TABLE = np.random.default_rng(1).integers(0, 1 << 64, 256, dtype=np.uint64)
@@ -203,14 +205,15 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     that what is found can be joined to them without moving them again.  A
     block sends each distinct string once, however often it has it.
 
-    ``id_col`` is an integer.  A null text is empty.  Of rows that repeat an
-    id, one comes first.  Other columns are not read.
+    ``id_col`` is an integer.  A null id comes before all others and stays
+    null; the least 64-bit integer counts as null.  A null text is empty.  Of
+    rows that repeat an id, one comes first.  Other columns are not read.
 
     Returns ``id_col``, kept (the remaining bytes) and spans (start and
     length of each removed run, in bytes).
     """
     spark = docs.sparkSession
-    texts = docs.select(F.coalesce(F.col(id_col), F.lit(-(1 << 63))).cast("bigint").alias("id"),
+    texts = docs.select(F.coalesce(F.col(id_col).cast("bigint"), F.lit(NO_ID)).alias("id"),
                         F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 << max(3, math.ceil(math.log2(max(1, size / PART_BYTES))))
@@ -250,7 +253,8 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             .groupBy("block").agg(F.collect_list(F.struct("bucket", "marks")).alias(f"_found{step}")), "text_blocks")
         blocks = blocks.join(found, "block", "left")
         known = [*known, f"_found{step}"]
-    return blocks.mapInArrow(finish, f"`{id_col}` bigint, kept binary, spans array<struct<start: bigint, length: bigint>>")
+    return (blocks.mapInArrow(finish, f"`{id_col}` bigint, kept binary, spans array<struct<start: bigint, length: bigint>>")
+            .withColumn(id_col, F.nullif(F.col(id_col), F.lit(NO_ID))))
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:

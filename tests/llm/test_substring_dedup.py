@@ -42,6 +42,12 @@ def test_matches_a_plain_search(spark, block_bytes):
     assert found(spark, rows, block_bytes) == plain_repeats(rows, 100)
 
 
+def test_null_ids_come_first_and_stay_null(spark):
+    text = "".join(chr(97 + k * k % 23) + str(k) for k in range(60))
+    got = find_repeats(spark.createDataFrame([(1, text), (None, text + "!"), (2, None)], "doc_id bigint, text string")).collect()
+    assert {r.doc_id: bytes(r.kept).decode() for r in got} == {None: text + "!", 1: "", 2: ""}
+
+
 def test_empty_table_and_columns_left_unread(spark):
     assert find_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
     assert find_repeats(spark.createDataFrame(documents(), SCHEMA)).columns == ["doc_id", "kept", "spans"]
