@@ -6,7 +6,6 @@ from __future__ import annotations
 import posixpath
 
 import numpy as np
-from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -61,25 +60,36 @@ def audience_overlap(spark: SparkSession, folder: str, root: str | None = None,
 # --- products viewed in a row ----------------------------------------------------
 
 def browse_sequences_from(events: DataFrame, min_visits: int = 5) -> DataFrame:
-    """Product sequences that occur in at least ``min_visits`` visits, found by
-    Spark's parallel PrefixSpan.  ``confidence`` is how often the last product
-    follows where the ones before it occur."""
+    """Product sequences that occur in at least ``min_visits`` visits.
+    ``confidence`` is how often the last product follows where the ones before
+    it occur.
+
+    Sequences grow by one product at a time, as in PrefixSpan: each visit keeps
+    the earliest place where a sequence ends in it, and only what it views
+    after that place can follow.  So a visit meets its own sequences alone,
+    however many others are common.
+    """
     shared_dir(events.sparkSession)
-    views = typed_events(events, "view").filter("product_id is not null")
-    visits = (sessionize(views.select("event_id", "event_ts", "user_id", "product_id"), "user_id", "event_ts", "event_id", SESSION_GAP)
-              .groupBy("user_id", "session_index").agg(F.sort_array(F.collect_list(F.struct("event_seq", "product_id"))).alias("views"))
-              .select(F.transform("views", lambda v: F.array(v["product_id"])).alias("sequence")).checkpoint())
-    n, longest = visits.agg(F.count("*"), F.max(F.size("sequence"))).first()
-    if n < min_visits:
-        found = events.sparkSession.createDataFrame([], "sequence array<array<bigint>>, freq bigint")
-    else:
-        # Half a visit less, so that rounding can't ask for one more.
-        found = PrefixSpan(minSupport=(min_visits - 0.5) / n, maxPatternLength=longest).findFrequentSequentialPatterns(visits)
-    found = found.select(F.flatten("sequence").alias("products"), F.col("freq").alias("n_visits")).checkpoint()
-    before = found.select(F.col("products").alias("_before"), F.col("n_visits").alias("_n"))
-    return (found.filter(F.size("products") > 1)
-            .join(before, F.expr("slice(products, 1, size(products) - 1)") == F.col("_before"))
-            .select("products", F.size("products").alias("n_products"), "n_visits", (F.col("n_visits") / F.col("_n")).alias("confidence")))
+    visit = ["user_id", "session_index"]
+    views = typed_events(events, "view").filter("product_id is not null").select("event_id", "event_ts", "user_id", "product_id").checkpoint()
+    views = (sessionize(views, "user_id", "event_ts", "event_id", SESSION_GAP)
+             .select(*visit, "event_seq", F.col("product_id").alias("next")).checkpoint())
+    ends = views.select(*visit, F.array("next").alias("products"), F.lit(None).cast("bigint").alias("n_before"), "event_seq")
+    found = None
+    while True:
+        ends = ends.groupBy(*visit, "products", "n_before").agg(F.min("event_seq").alias("_end")).checkpoint()
+        common = ends.groupBy("products", "n_before").agg(F.count("*").alias("n_visits")).filter(F.col("n_visits") >= min_visits).checkpoint()
+        if found is None:
+            views = views.join(common.select(F.col("products")[0].alias("next")), "next", "left_semi").checkpoint()
+            found = common.limit(0)
+        else:
+            found = found.unionByName(common)
+        if common.isEmpty():
+            break
+        ends = (ends.drop("n_before").join(common.select("products", F.col("n_visits").alias("n_before")), "products")
+                .join(views, visit).filter(F.col("event_seq") > F.col("_end"))
+                .select(*visit, F.concat("products", F.array("next")).alias("products"), "n_before", "event_seq"))
+    return found.select("products", F.size("products").alias("n_products"), "n_visits", (F.col("n_visits") / F.col("n_before")).alias("confidence"))
 
 
 def browse_sequences(spark: SparkSession, folder: str) -> DataFrame:
