@@ -6,6 +6,8 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -13,7 +15,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import (
     HashingTF, IDF, NGram, RegexTokenizer, SQLTransformer, StandardScaler, VectorAssembler)
 from pyspark.ml.fpm import FPGrowth
-from pyspark.ml.recommendation import ALS
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.ml.functions import vector_to_array
@@ -111,11 +113,48 @@ def interactions(purchases: DataFrame, lines: DataFrame, events: DataFrame) -> D
             .agg(F.sum("w").alias("strength")))
 
 
-def _unseen(recs: DataFrame, seen: DataFrame) -> DataFrame:
-    """Flatten ALS recommendation lists and drop the products already seen."""
-    flat = recs.select("_u", F.explode("recommendations").alias("r"))
-    flat = flat.select("_u", F.col("r._i").alias("_i"), F.col("r.rating").alias("score"))
-    return flat.join(seen, ["_u", "_i"], "left_anti")
+def best_items(model: ALSModel, users: DataFrame, depth: int = 1024) -> DataFrame:
+    """The ``_wanted`` highest-scoring items of each user ``_u`` of ``users``:
+    _u, _i and score.  The model's factors must not be negative.
+
+    Users are compared with the ``depth`` items that are highest in each
+    factor.  No other item exceeds the lowest of those in any factor, which
+    limits its score; who has enough items at or above that limit has the
+    best ones.  Only users without are compared with all items.
+    """
+    items, near, limit = model.itemFactors, {}, []
+    n_items = items.count()
+    for f in range(model.rank):
+        top = items.orderBy(F.desc(F.col("features")[f]), "id").limit(depth).collect()
+        near |= {r["id"]: r["features"] for r in top}
+        limit.append(top[-1]["features"][f] if len(top) == depth else 0.0)
+    ids, factors, limit = np.array(sorted(near), np.int32), np.array([near[i] for i in sorted(near)], np.float32), np.array(limit, np.float32)
+
+    def run(batches):
+        for batch in batches:
+            for start in range(0, batch.num_rows, 1024):
+                part = batch.slice(start, 1024)
+                tastes = part["features"].flatten().to_numpy().reshape(part.num_rows, -1)
+                wanted, scores = part["_wanted"].to_numpy(), tastes @ factors.T
+                most = min(wanted.max(), len(ids))
+                best = np.argpartition(-scores, most - 1, axis=1)[:, :most]
+                best = np.take_along_axis(best, np.argsort(-np.take_along_axis(scores, best, axis=1), axis=1, kind="stable"), axis=1)
+                scores = np.take_along_axis(scores, best, axis=1)
+                last = scores[np.arange(len(scores)), np.minimum(wanted, most) - 1]
+                settled = (wanted <= most) & (last >= tastes @ limit) | (len(ids) == n_items)
+                user, place = np.nonzero(np.where(settled[:, None], np.arange(most) < wanted[:, None], np.arange(most) == 0))
+                yield pa.RecordBatch.from_arrays([part["_u"].take(pa.array(user)), pa.array(ids[best[user, place]], mask=~settled[user]),
+                                                  pa.array(scores[user, place])], ["_u", "_i", "score"])
+
+    asked = model.userFactors.select(F.col("id").alias("_u"), "features").join(users.select("_u", F.col("_wanted").cast("int")), "_u")
+    found = asked.mapInArrow(run, "_u int, _i int, score float").checkpoint()
+    others = found.filter("_i is null").select("_u").join(users, "_u").checkpoint()
+    most = others.agg(F.max("_wanted")).first()[0]
+    if most is None:
+        return found
+    listed = model.recommendForUserSubset(others, min(most, n_items)).join(others, "_u")
+    listed = listed.select("_u", F.explode(F.slice("recommendations", F.lit(1), F.col("_wanted").cast("int"))).alias("r"))
+    return found.filter("_i is not null").unionByName(listed.select("_u", "r._i", F.col("r.rating").alias("score")))
 
 
 def product_recommendations_from(purchases: DataFrame, lines: DataFrame, events: DataFrame,
@@ -125,15 +164,15 @@ def product_recommendations_from(purchases: DataFrame, lines: DataFrame, events:
 
     Every customer first gets ``k + margin`` candidates.  A customer who had
     bought more than ``margin`` of them is asked again for ``k`` plus the
-    largest number of products any such customer bought, which always leaves
-    ``k`` unseen products when the catalogue has them, so the result is the
-    exact top-k of unseen products for everyone.
+    number of products bought, which always leaves ``k`` unseen products when
+    the catalogue has them, so the result is the exact top-k of unseen
+    products for everyone.
 
     ``rank`` and ``alpha`` suit a shop whose customers mostly buy what is
     popular; more factors pay where tastes differ.
     """
     shared_dir(purchases.sparkSession)
-    data = interactions(purchases, lines, events)
+    data = interactions(purchases, lines, events).checkpoint()
     # ALS wants int ids; number the distinct ids 0..n-1 with a distributed rank.
     users = global_rank(data.select("user_id").distinct(), [F.col("user_id")], "_u") \
         .select("user_id", (F.col("_u") - 1).cast("int").alias("_u"))
@@ -147,16 +186,15 @@ def product_recommendations_from(purchases: DataFrame, lines: DataFrame, events:
     seen = (lines.select("order_id", "product_id")
             .join(purchases.select("order_id", "user_id"), "order_id")
             .join(users, "user_id").join(items, "product_id").select("_u", "_i").distinct())
-    n_items = items.count()
-    first = _unseen(model.recommendForAllUsers(k + margin), seen).checkpoint()
+    everyone = model.userFactors.select(F.col("id").alias("_u"), F.lit(k + margin).alias("_wanted"))
+    first = best_items(model, everyone).join(seen, ["_u", "_i"], "left_anti").checkpoint()
     n_seen = seen.groupBy("_u").agg(F.count(F.lit(1)).alias("_n_seen"))
     got = first.groupBy("_u").agg(F.count(F.lit(1)).alias("_got"))
     short = (n_seen.filter(F.col("_n_seen") > margin).join(got, "_u", "left")
-             .filter(F.coalesce(F.col("_got"), F.lit(0)) < k))
-    most_seen = short.agg(F.max("_n_seen")).collect()[0][0] if k + margin < n_items else None
+             .filter(F.coalesce(F.col("_got"), F.lit(0)) < k).select("_u", (F.col("_n_seen") + k).alias("_wanted")).checkpoint())
     fresh = first
-    if most_seen is not None:
-        again = _unseen(model.recommendForUserSubset(short.select("_u"), min(n_items, k + most_seen)), seen)
+    if k + margin < items.count() and not short.isEmpty():
+        again = best_items(model, short).join(seen, ["_u", "_i"], "left_anti")
         fresh = first.join(short.select("_u"), "_u", "left_anti").unionByName(again)
     w = Window.partitionBy("_u").orderBy(F.desc("score"), F.asc("_i"))
     top = fresh.withColumn("rec_rank", F.row_number().over(w)).filter(F.col("rec_rank") <= k)

@@ -3,9 +3,11 @@ import datetime as dt
 import decimal
 import itertools
 import os
+import random
 import re
 
 import pytest
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from kestrel.plans import landing, mining, quality
@@ -184,3 +186,21 @@ def test_recommendations_second_pass_is_exact(spark, sf001):
     cols = ["user_id", "rec_rank", "product_id"]
     assert narrow.join(bought, ["user_id", "product_id"]).count() == 0
     assert sorted(narrow.select(*cols).collect()) == sorted(wide.select(*cols).collect())
+
+
+def test_best_items_equal_comparing_all(spark):
+    rng = random.Random(3)
+    rows = [(u, i, float(rng.randint(1, 9))) for u in range(40) for i in rng.sample(range(150), 12)]
+    model = ALS(userCol="_u", itemCol="_i", ratingCol="strength", implicitPrefs=True, rank=2, maxIter=3, seed=1,
+                nonnegative=True).fit(spark.createDataFrame(rows, "_u int, _i int, strength double"))
+    wanted = {u: u % 7 + 1 for u in range(40)} | {5: 120, 6: 500}
+    want = {r._u: [x.rating for x in r.recommendations][:wanted[r._u]] for r in model.recommendForAllUsers(150).collect()}
+    users, asked = spark.createDataFrame(list(wanted.items()), "_u int, _wanted int"), []
+    all_items = model.recommendForUserSubset
+    model.recommendForUserSubset = lambda few, n: asked.append(few.count()) or all_items(few, n)
+    for depth in (2, 30, 1024):
+        got = {}
+        for r in mining.best_items(model, users, depth).collect():
+            got.setdefault(r._u, {})[r._i] = r.score
+        assert {u: sorted(s.values(), reverse=True) for u, s in got.items()} == {u: pytest.approx(s, abs=1e-6) for u, s in want.items()}
+    assert len(asked) == 2 and 2 <= asked[1] < asked[0]
