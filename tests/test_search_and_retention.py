@@ -7,6 +7,7 @@ import unicodedata
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from kestrel.operators import neighbours
@@ -99,3 +100,19 @@ def test_reorder_survival_equals_a_plain_computation(spark, data_root):
         want.append((day, at_risk, days[day, True], days[day, False], pytest.approx(survival, abs=1e-9)))
     assert sorted(tuple(r) for r in retention.reorder_survival_from(purchases).collect()) == want
     assert retention.reorder_survival_from(spark.createDataFrame([], PURCHASES)).count() == 0
+
+
+def test_vectors_are_filed_in_bounded_batches():
+    rng = np.random.default_rng(4)
+    centres, vectors = (rng.normal(size=(n, 8)).astype(np.float32) for n in (300, 2000))
+
+    class Units:
+        def mapInArrow(self, run, schema):
+            return list(run([pa.RecordBatch.from_arrays([pa.array(range(2000)), pa.array([v.tobytes() for v in vectors])], ["id", "unit"])]))
+
+    filed = neighbours._file(Units(), centres, 100)
+    assert max(b.num_rows for b in filed) <= neighbours.FILED_ROWS
+    got = pa.Table.from_batches(filed).to_pandas()
+    near = vectors @ centres.T
+    assert set(zip(got["id"], got["cell"], strict=True)) == {(i, c) for i, cells in enumerate(np.argsort(-near)[:, :100]) for c in cells}
+    assert got[got["home"]]["cell"].tolist() == near.argmax(axis=1).tolist()
