@@ -130,18 +130,22 @@ def best_items(model: ALSModel, users: DataFrame, depth: int = 1024) -> DataFram
         limit.append(top[-1]["features"][f] if len(top) == depth else 0.0)
     ids, factors, limit = np.array(sorted(near), np.int32), np.array([near[i] for i in sorted(near)], np.float32), np.array(limit, np.float32)
 
+    def rated(tastes, factors):
+        # Factor by factor in 4-byte floats, which rounds as ALS does.
+        return sum(np.multiply.outer(tastes[:, f], factors[..., f]) for f in range(tastes.shape[1]))
+
     def run(batches):
         for batch in batches:
             for start in range(0, batch.num_rows, 1024):
                 part = batch.slice(start, 1024)
                 tastes = part["features"].flatten().to_numpy().reshape(part.num_rows, -1)
-                wanted, scores = part["_wanted"].to_numpy(), tastes @ factors.T
+                wanted, scores = part["_wanted"].to_numpy(), rated(tastes, factors)
                 most = min(wanted.max(), len(ids))
                 best = np.argpartition(-scores, most - 1, axis=1)[:, :most]
                 best = np.take_along_axis(best, np.argsort(-np.take_along_axis(scores, best, axis=1), axis=1, kind="stable"), axis=1)
                 scores = np.take_along_axis(scores, best, axis=1)
                 last = scores[np.arange(len(scores)), np.minimum(wanted, most) - 1]
-                settled = (wanted <= most) & (last >= tastes @ limit) | (len(ids) == n_items)
+                settled = (wanted <= most) & (last >= rated(tastes, limit)) | (len(ids) == n_items)
                 user, place = np.nonzero(np.where(settled[:, None], np.arange(most) < wanted[:, None], np.arange(most) == 0))
                 yield pa.RecordBatch.from_arrays([part["_u"].take(pa.array(user)), pa.array(ids[best[user, place]], mask=~settled[user]),
                                                   pa.array(scores[user, place])], ["_u", "_i", "score"])

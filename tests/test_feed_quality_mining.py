@@ -202,5 +202,5 @@ def test_best_items_equal_comparing_all(spark):
         got = {}
         for r in mining.best_items(model, users, depth).collect():
             got.setdefault(r._u, {})[r._i] = r.score
-        assert {u: sorted(s.values(), reverse=True) for u, s in got.items()} == {u: pytest.approx(s, abs=1e-6) for u, s in want.items()}
+        assert {u: sorted(s.values(), reverse=True) for u, s in got.items()} == want
     assert len(asked) == 2 and 2 <= asked[1] < asked[0]
