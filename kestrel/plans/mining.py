@@ -389,7 +389,8 @@ def product_browse_rank_from(events: DataFrame, damping: float = 0.85, tolerance
 
     Products that nobody moves on from pass their score to all.  Steps repeat
     until no score changes by more than ``tolerance`` of itself; each is
-    checkpointed, and only sums come to the driver.
+    checkpointed, and only sums come to the driver: scores are joined by
+    merging, as a broadcast would send them all through it at every step.
     """
     shared_dir(events.sparkSession)
     views = (typed_events(events, "view").filter(F.col("product_id").isNotNull())
@@ -401,9 +402,9 @@ def product_browse_rank_from(events: DataFrame, damping: float = 0.85, tolerance
     n = max(ranks.count(), 1)
     ranks, change = ranks.withColumn("score", F.lit(1 / n)), 1.0
     while change > tolerance:
-        passed = (links.join(ranks.select(F.col("product_id").alias("came_from"), "score"), "came_from")
+        passed = (links.join(ranks.select(F.col("product_id").alias("came_from"), "score").hint("merge"), "came_from")
                   .groupBy("product_id").agg(F.sum(F.col("score") * F.col("_share")).alias("_in")))
-        step = ranks.join(passed, "product_id", "left").withColumn("_in", F.coalesce("_in", F.lit(0.0))).checkpoint()
+        step = ranks.join(passed.hint("merge"), "product_id", "left").withColumn("_in", F.coalesce("_in", F.lit(0.0))).checkpoint()
         kept_back = 1 - (step.agg(F.sum("_in")).first()[0] or 0.0)
         score = (1 - damping) / n + damping * (F.col("_in") + kept_back / n)
         change = step.agg(F.max(F.abs(score - F.col("score")) / score)).first()[0] or 0.0

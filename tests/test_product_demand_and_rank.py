@@ -57,3 +57,18 @@ def test_demand_forecast_beats_repeated_demand(spark, data_root, scratch):
     earlier = purchases.filter(F.col("order_ts") < F.to_timestamp(F.lit("2025-12-04T00:00:00Z")))
     again = product_demand_forecast_from(earlier, lines).collect()
     assert {r.product_id: r.forecast_units for r in rows} == {r.product_id: r.forecast_units for r in again}
+
+
+def test_browse_rank_keeps_scores_off_the_driver(spark, sf001, monkeypatch):
+    events, plans = read_table(spark, sf001, "web_events"), []
+    whole = type(events).checkpoint
+
+    def checkpoint(frame):
+        done = whole(frame)
+        if "_in" in frame.columns:
+            plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return done
+
+    monkeypatch.setattr(type(events), "checkpoint", checkpoint)
+    product_browse_rank_from(events, tolerance=0.1)
+    assert plans and all("isFinalPlan=true" in p and "Broadcast" not in p for p in plans)
