@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -62,13 +63,13 @@ def chunk_bounds(text: bytes, cuts: np.ndarray, least_words: int, owners: np.nda
 
 
 def chunk_hashes(text: bytes, cuts: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Two 64-bit hashes of each chunk, made of those of its lines without
-    white space at their ends."""
+    """A 64-bit hash of each chunk, as a column, made of those of its lines
+    without white space at their ends."""
     places = cuts.tolist()
-    lines = np.frombuffer(b"".join([xxhash.xxh3_128_digest(text[a:b].rstrip()) for a, b in zip(places, places[1:], strict=False)]),
-                          np.uint64).reshape(-1, 2)
+    lines = np.frombuffer(b"".join([xxhash.xxh3_64_digest(text[a:b].rstrip()) for a, b in pairwise(places)]),
+                          np.uint64).reshape(-1, 1)
     # A polynomial of the lines' hashes modulo 2^64: sums up to each line, shifted back to the chunk's start.
-    sums = np.zeros((len(cuts), 2), np.uint64)
+    sums = np.zeros((len(cuts), 1), np.uint64)
     np.cumsum(lines * _powers(_BASE, len(lines)), axis=0, out=sums[1:])
     return (sums[end] - sums[start]) * _powers(_INVERSE, len(cuts))[start]
 
@@ -79,8 +80,16 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(powers, axis=0, dtype=np.uint64)
 
 
+def plain_chunks(text: bytes, start: np.ndarray, end: np.ndarray) -> list[bytes]:
+    """The bytes of each chunk, its lines without white space at their ends."""
+    lines = [text[a:b].rstrip() for a, b in pairwise(line_cuts(text).tolist())]
+    places = np.cumsum([0, *[len(line) + 1 for line in lines]])
+    plain = b"\n".join(lines)
+    return [plain[a:b] for a, b in zip(places[start].tolist(), (places[end] - 1).tolist(), strict=True)]
+
+
 def _chunks(texts: DataFrame, least_words: int) -> DataFrame:
-    """One row per chunk of the texts: _key, its number in the text, and 96 bits of hashes."""
+    """One row per chunk of the texts: _key, its first line, its number of lines, and its hash."""
     def run(batches):
         for batch in batches:
             for first, part in text_chunks(batch.column(1)):
@@ -93,17 +102,52 @@ def _chunks(texts: DataFrame, least_words: int) -> DataFrame:
                     lines.append(len(found))
                     at += len(text or b"")
                 owners = np.repeat(np.arange(first, first + len(part)), lines)
+                before = np.cumsum([0, *lines])
                 cuts = np.array([0, *ends])
                 start, end = chunk_bounds(data, cuts, least_words, owners)
                 if len(start):
-                    both, own = chunk_hashes(data, cuts, start, end), owners[start]
-                    numbers = np.arange(len(own)) - np.searchsorted(own, own)
+                    hashes, own = chunk_hashes(data, cuts, start, end)[:, 0], owners[start]
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).take(pa.array(own)), pa.array(numbers.astype(np.int32)),
-                         pa.array(both[:, 0].view(np.int64)), pa.array((both[:, 1] >> np.uint64(32)).astype(np.uint32).view(np.int32))],
-                        ["_key", "no", "hash", "more"])
+                        [batch.column(0).take(pa.array(own)), pa.array((start - before[own - first]).astype(np.int32)),
+                         pa.array((end - start).astype(np.int32)), pa.array(hashes.view(np.int64))],
+                        ["_key", "line", "lines", "hash"])
+
+    return texts.mapInArrow(run, f"_key {texts.schema['_key'].dataType.simpleString()}, line int, lines int, hash bigint")
 
-    return texts.mapInArrow(run, f"_key {texts.schema['_key'].dataType.simpleString()}, no int, hash bigint, more int")
+
+def _read_chunks(texts: DataFrame) -> DataFrame:
+    """The chunks listed in _same, one per row, with their bytes."""
+    def run(batches):
+        for batch in batches:
+            keys, texts, same = batch.columns
+            ends = np.cumsum([0, *same.value_lengths().to_pylist()])
+            listed = same.flatten()
+            start = listed.field("line").to_numpy()
+            end = start + listed.field("lines").to_numpy()
+            for first, part in text_chunks(texts):
+                found = []
+                for text, a, b in zip(part, ends[first:], ends[first + 1:], strict=False):
+                    found += plain_chunks(text, start[a:b], end[a:b])
+                own = listed.slice(ends[first], len(found))
+                owners = np.repeat(np.arange(first, first + len(part)), np.diff(ends[first:first + len(part) + 1]))
+                yield pa.RecordBatch.from_arrays(
+                    [keys.take(pa.array(owners)), *[own.field(name) for name in ("line", "lines", "hash")], pa.array(found, pa.binary())],
+                    ["_key", "line", "lines", "hash", "chunk"])
+
+    return (texts.select("_key", "_text", "_same")
+            .mapInArrow(run, f"_key {texts.schema['_key'].dataType.simpleString()}, line int, lines int, hash bigint, chunk binary"))
+
+
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` written and read back.  What was shuffled for it leaves the disk
+    at once, as texts are shuffled more than once."""
+    conf, setting = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(setting, "false")
+    conf.set(setting, "true")
+    try:
+        return stored(df, "line_dedup")
+    finally:
+        conf.set(setting, before)
 
 
 def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 20) -> DataFrame:
@@ -113,44 +157,55 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
     sentences of a longer line count as lines.  Each that occurs more than
     once stays in its first place (least id, then place in the text) and
     goes from all others, so each line that goes has an equal one earlier.
-    Lines are equal if they are so without white space at their ends, which
-    96 bits of hashes decide.  Shorter passages and the order of what stays
-    are left alone.
+    Lines are equal if they are so without white space at their ends.
+    Hashes find the passages that may be equal, and their bytes decide.
+    Shorter passages and the order of what stays are left alone.
 
     All rows and columns stay; a text of which nothing is left is empty.  A
     null text stays null.  Rows that repeat an id and text are one document
     and keep the same; other columns are not looked at.
     """
     key = document_key(id_col, text_col)
-    hashed = stored(_chunks(docs.select(key.alias("_key"), F.col(text_col).cast("binary")), least_words), "line_dedup")
-    at = F.struct("_key", "no")
-    first = stored(hashed.groupBy("hash", "more").agg(F.min(at).alias("_first"), F.count("*").alias("_n"))
-                   .filter("_n > 1").drop("_n"), "line_dedup")
-    gone = (hashed.join(first, ["hash", "more"]).filter(at != F.col("_first"))
-            .groupBy("_key").agg(F.collect_set("no").alias("_gone")))
+    texts = docs.select(key.alias("_key"), F.col(text_col).cast("binary").alias("_text"))
+    hashed = _stored(_chunks(texts, least_words))
+    at = F.struct("_key", "line", "lines")
+    first = _stored(hashed.groupBy("hash").agg(F.min(at).alias("_first"), F.count("*").alias("_n"))
+                    .filter("_n > 1").drop("_n"))
+    listed = F.collect_set(F.struct("line", "lines", "hash", "stays")).alias("_same")
+    same = _stored(hashed.join(first, "hash").withColumn("stays", at == F.col("_first")).groupBy("_key").agg(listed))
+
+    clashes = _stored(_read_chunks(texts.join(same, "_key")).select("hash", "chunk").distinct()
+                      .groupBy("hash").count().filter("count > 1").select("hash"))
+    if not clashes.isEmpty():
+        # Different chunks have one hash: the first of each stays.
+        few = _stored(same.select("_key", F.inline("_same")).join(clashes, "hash").groupBy("_key").agg(listed))
+        firsts = (_read_chunks(texts.join(few, "_key")).groupBy("chunk").agg(F.min(at).alias("_first"))
+                  .select("_first.*", F.lit(True).alias("_different")))
+        same = _stored(same.select("_key", F.inline("_same")).join(firsts, ["_key", "line", "lines"], "left")
+                       .withColumn("stays", F.col("stays") | F.col("_different").isNotNull()).groupBy("_key").agg(listed))
 
     @F.pandas_udf("string")
-    def without(texts: pd.Series, repeated: pd.Series) -> pd.Series:
+    def without(texts: pd.Series, starts: pd.Series, lengths: pd.Series) -> pd.Series:
         out = []
-        for text, numbers in zip(texts, repeated, strict=True):
-            if numbers is None:
+        for text, start, length in zip(texts, starts, lengths, strict=True):
+            if start is None:
                 out.append(text)
                 continue
             data = text.encode()
             cuts = line_cuts(data)
-            start, end = chunk_bounds(data, cuts, least_words)
             depth = np.zeros(len(cuts), int)  # chunks that go, by the lines where they start and end
-            np.add.at(depth, start[numbers], 1)
-            np.add.at(depth, end[numbers], -1)
+            np.add.at(depth, start, 1)
+            np.add.at(depth, start + length, -1)
             stays = np.cumsum(depth)[:-1] == 0
             edges = cuts[np.flatnonzero(np.diff(stays, prepend=False, append=False))].tolist()
             out.append(b"".join([data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)]).decode())
         return pd.Series(out)
 
-    own, numbers = unused(docs, "_own"), unused(docs, "_numbers")
-    gone = gone.select(F.col("_key").alias(unused(docs, "_key")), F.col("_gone").alias(numbers))
-    return (docs.withColumn(own, key).join(gone, F.col(own) == gone[gone.columns[0]], "left")
-            .withColumn(text_col, F.when(F.col(numbers).isNull(), F.col(text_col)).otherwise(without(text_col, numbers)))
+    own, other, start, length = [unused(docs, name) for name in ("_own", "_key", "_start", "_length")]
+    gone = (same.select("_key", F.filter("_same", lambda chunk: ~chunk["stays"]).alias("_gone")).filter(F.size("_gone") > 0)
+            .select(F.col("_key").alias(other), F.col("_gone.line").alias(start), F.col("_gone.lines").alias(length)))
+    return (docs.withColumn(own, key).join(gone, F.col(own) == F.col(other), "left")
+            .withColumn(text_col, F.when(F.col(start).isNull(), F.col(text_col)).otherwise(without(text_col, start, length)))
             .select(*docs.columns))
 
 

@@ -143,3 +143,14 @@ def test_short_passages_inside_different_texts_go(spark):
     for i, passage in enumerate(passages):
         assert got[i] == dict(rows)[i]
         assert got[100 + i] == dict(rows)[100 + i].replace(passage + " ", "")
+
+
+def test_different_passages_with_one_hash_stay(spark):
+    # Made-up texts: two lines in an order, and its opposite, for which sums of powers modulo 2^64 are equal.
+    order = [i.bit_count() % 2 for i in range(2048)]
+    one, other = ("\n".join("ab"[i ^ flip] for i in order) for flip in (0, 1))
+    data = [(text.encode(), line_cuts(text.encode())) for text in (one, other)]
+    assert len({chunk_hashes(*d, *chunk_bounds(*d, 2048)).tobytes() for d in data}) == 1
+    docs = spark.createDataFrame(enumerate([one, other, other, one]), "doc_id bigint, text string")
+    got = dict(remove_repeated_chunks(docs, least_words=2048).collect())
+    assert got == {0: one, 1: other, 2: "", 3: ""}
