@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from itertools import pairwise
 
 import numpy as np
@@ -15,23 +14,34 @@ from pyspark.sql import functions as F
 from kestrel.llm.common import document_key, stored, text_chunks, unused
 from kestrel.sources.tables import read_table
 
-# Where lines end.  A paragraph written as one long line is broken at its
-# sentences, so that a passage inside it has several lines, too.
-LINE_END = re.compile("\n+|[.!?] |。".encode())
 _SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
 
-def line_ends(data: bytes, begin: int, end: int) -> list[int]:
-    """Where the lines of the text at ``data[begin:end]`` end."""
-    ends = [m.end() for m in LINE_END.finditer(data, begin, end)]
-    return ends if begin == end or ends and ends[-1] == end else [*ends, end]
+def line_cuts(text: bytes, borders: np.ndarray | None = None) -> np.ndarray:
+    """Where lines start, and the text's length; lines have their ends with them.
 
+    A line ends after its line feeds.  A paragraph written as one long line is
+    broken at its sentences, so that a passage inside it has several lines, too.
 
-def line_cuts(text: bytes) -> np.ndarray:
-    """Where lines start, and the text's length; lines have their ends with them."""
-    return np.array([0, *line_ends(text, 0, len(text))])
+    Where ``text`` holds several texts in a row, ``borders`` gives where they
+    start and end, and no line reaches from one into the next.
+    """
+    data = np.frombuffer(text, np.uint8)
+    border, cut = np.zeros(len(data) + 1, bool), np.zeros(len(data) + 1, bool)
+    border[[0, -1]] = True
+    if borders is not None:
+        border[borders] = True
+    feed = data == ord("\n")
+    cut[1:] = feed
+    cut[1:-1] &= ~feed[1:]
+    stop = np.flatnonzero((data[:-1] == ord(".")) | (data[:-1] == ord("!")) | (data[:-1] == ord("?")))
+    cut[stop[(data[stop + 1] == ord(" ")) & ~border[stop + 1]] + 2] = True
+    one, two, three = "\u3002".encode()
+    stop = np.flatnonzero(data[2:] == three)
+    cut[stop[(data[stop] == one) & (data[stop + 1] == two) & ~border[stop + 1] & ~border[stop + 2]] + 3] = True
+    return np.flatnonzero(cut | border)
 
 
 def chunk_bounds(text: bytes, cuts: np.ndarray, least_words: int, owners: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -92,23 +102,18 @@ def _chunks(texts: DataFrame, least_words: int) -> DataFrame:
     """One row per chunk of the texts: _key, its first line, its number of lines, and its hash."""
     def run(batches):
         for batch in batches:
-            for first, part in text_chunks(batch.column(1)):
-                # Short texts are measured together, as one array operation costs more than their lines.
+            # Short texts are measured together, as one array operation costs more than
+            # their lines, but no more than a processor's cache holds.
+            for first, part in text_chunks(batch.column(1), 1 << 20):
                 data = b"".join([text or b"" for text in part])
-                ends, lines, at = [], [], 0
-                for text in part:
-                    found = line_ends(data, at, at + len(text or b""))
-                    ends += found
-                    lines.append(len(found))
-                    at += len(text or b"")
-                owners = np.repeat(np.arange(first, first + len(part)), lines)
-                before = np.cumsum([0, *lines])
-                cuts = np.array([0, *ends])
+                borders = np.cumsum([0, *[len(text or b"") for text in part]])
+                cuts = line_cuts(data, borders)
+                owners = np.searchsorted(borders[1:], cuts[:-1], "right")
                 start, end = chunk_bounds(data, cuts, least_words, owners)
                 if len(start):
                     hashes, own = chunk_hashes(data, cuts, start, end)[:, 0], owners[start]
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).take(pa.array(own)), pa.array((start - before[own - first]).astype(np.int32)),
+                        [batch.column(0).take(pa.array(own + first)), pa.array((start - np.searchsorted(cuts, borders[own])).astype(np.int32)),
                          pa.array((end - start).astype(np.int32)), pa.array(hashes.view(np.int64))],
                         ["_key", "line", "lines", "hash"])
 
